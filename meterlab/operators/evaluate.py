@@ -100,11 +100,15 @@ def model_wins(best: DataFrame) -> DataFrame:
     return best.groupBy("model_name").agg(F.count(F.lit(1)).alias("n_meters"))
 
 
-SLICES = {
-    "hour_of_day": F.hour("hour").cast("int"),
-    "day_of_week": day_of_week_monday0(F.col("hour")),
-    "month": month_start(F.col("hour")),
-}
+def _slice(by: str):
+    """Bucket of an hour for an error slice."""
+    if by == "hour_of_day":
+        return F.hour("hour").cast("int")
+    if by == "day_of_week":
+        return day_of_week_monday0(F.col("hour"))
+    if by == "month":
+        return month_start(F.col("hour"))
+    raise ValueError(f"unknown slice {by!r}")
 
 
 def mae_by(resid: DataFrame, by: str, models: Sequence[str] = COMPARED_MODELS) -> DataFrame:
@@ -114,7 +118,7 @@ def mae_by(resid: DataFrame, by: str, models: Sequence[str] = COMPARED_MODELS) -
     """
     test = resid.where((F.col("subset") == "test") & F.col("model_name").isin(*models))
     wide = (
-        test.groupBy(SLICES[by].alias(by))
+        test.groupBy(_slice(by).alias(by))
         .pivot("model_name", list(models))
         .agg(F.avg("abs_resid"))
     )

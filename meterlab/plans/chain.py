@@ -44,6 +44,7 @@ class Chain:
         self.root = root.rstrip("/")
         self.warehouse = (warehouse or warehouse_for(spark, self.root)).rstrip("/")
         self._built: set[str] = set()
+        self._schemas: dict[str, object] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "Chain":
@@ -63,12 +64,15 @@ class Chain:
     def _stage(self, name: str, build: Callable[[], DataFrame],
                partition_by: tuple[str, ...] = ()) -> DataFrame:
         if name not in self._built:
-            writer = build().write.mode("overwrite")
+            df = build()
+            writer = df.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(self.path(name))
+            self._schemas[name] = df.schema
             self._built.add(name)
-        return self.spark.read.parquet(self.path(name))
+        # The plan's schema, not inference: an empty stage (no files) still reads as empty.
+        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
     # -- ingest ----------------------------------------------------------------------------
     def readings(self) -> DataFrame:

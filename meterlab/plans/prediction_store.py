@@ -62,7 +62,7 @@ class PredictionStore:
         if not commits:
             return self.spark.createDataFrame([], _STORE_SCHEMA)
         dirs = [f"{self.path}/commit={c}" for _, c in commits]
-        df = self.spark.read.option("basePath", self.path).parquet(*dirs)
+        df = self.spark.read.schema(_STORE_SCHEMA).option("basePath", self.path).parquet(*dirs)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in _STORE_SCHEMA.fields])
 
     def rows(self) -> DataFrame:
