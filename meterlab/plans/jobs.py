@@ -18,6 +18,8 @@ from meterlab.operators import profile as P
 from meterlab.operators import splits as SP
 from meterlab.operators import store as S
 from meterlab.plans.chain import Chain
+from meterlab.plans.incremental import IncrementalChain, increments_for
+from meterlab.plans.workspace import fresh_folder
 from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, STORE_COLUMNS
 
 
@@ -56,6 +58,41 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     return I.ingest_counts(chain.raw("meter_readings"), chain.readings())
 
 
+def _incremental(spark: SparkSession, root: str, purpose: str, hourly: bool,
+                 features: bool) -> IncrementalChain:
+    """Run the incremental chain in a new state folder, stopping once and resuming.
+
+    The first run stops after two committed increments, as an interrupted job would; a second
+    run over the same state picks up the remaining files.
+    """
+    state = fresh_folder(spark, root, purpose)
+    per_commit = increments_for(spark, root)
+
+    def make() -> IncrementalChain:
+        return IncrementalChain(spark, root, state, per_commit, hourly, features)
+
+    make().run(max_increments=2)
+    chain = make()
+    chain.run()
+    return chain
+
+
+def ingest_resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Readings ingested file by file in landing order, across a stop and a restart."""
+    return _incremental(spark, root, "ingest", False, False).readings()
+
+
+def upsert_hourly_late_files(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly table kept current by merging recomputed meter-hours as files land."""
+    return _incremental(spark, root, "hourly", True, False).hourly.read().select(*HOURLY_COLUMNS)
+
+
+def refresh_features_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Feature table kept current by recomputing only the rows late readings can affect."""
+    chain = _incremental(spark, root, "features", True, True)
+    return chain.features.read().select(*FEATURE_COLUMNS)
+
+
 def gateway_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Per gateway and day: raw rows, bad timestamps, fully empty rows, files and meters."""
     raw = Chain.of(spark, root).raw("meter_readings")
