@@ -20,6 +20,7 @@ from meterlab.operators import store as S
 from meterlab.plans.chain import Chain
 from meterlab.plans.incremental import IncrementalChain, increments_for
 from meterlab.plans.workspace import fresh_folder
+from meterlab.streaming.jobs import StreamingChain, alert_model_predictions
 from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, STORE_COLUMNS
 
 
@@ -93,6 +94,35 @@ def refresh_features_incremental(spark: SparkSession, root: str) -> DataFrame:
     return chain.features.read().select(*FEATURE_COLUMNS)
 
 
+def _stream(spark: SparkSession, root: str, purpose: str, **kwargs) -> StreamingChain:
+    """Consume the landed readings as a stream, then restart it once from its checkpoint."""
+    state = fresh_folder(spark, root, purpose)
+    StreamingChain(spark, root, state, **kwargs).run(max_files_per_trigger=1)
+    chain = StreamingChain(spark, root, state, **kwargs)
+    chain.run(max_files_per_trigger=1)
+    return chain
+
+
+def stream_ingest_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings ingested from a stream of landed rows, exactly once across restarts."""
+    return _stream(spark, root, "stream-ingest").readings()
+
+
+def stream_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly rollup maintained over streamed readings; late rows update their hour."""
+    return _stream(spark, root, "stream-hourly", hourly=True).hourly().select(*HOURLY_COLUMNS)
+
+
+def stream_would_alert(spark: SparkSession, root: str) -> DataFrame:
+    """Alert classes of test hours, reclassified as streamed readings arrive."""
+    chain = Chain.of(spark, root)
+    thresholds = chain.thresholds()
+    predictions = alert_model_predictions(chain.batch_versions())
+    stream = _stream(spark, root, "stream-alerts", thresholds=thresholds,
+                     predictions=predictions)
+    return stream.alert_classes()
+
+
 def gateway_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Per gateway and day: raw rows, bad timestamps, fully empty rows, files and meters."""
     raw = Chain.of(spark, root).raw("meter_readings")

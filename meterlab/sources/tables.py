@@ -22,3 +22,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in RAW_SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known: {sorted(RAW_SCHEMAS)}")
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def stream_path(root: str, name: str) -> str:
+    """A path pattern matching table ``name`` under ``root`` for a file stream source.
+
+    File stream sources read folders or glob patterns; the pattern matches the table whether it
+    landed as a single Parquet file or as a folder of files.
+    """
+    return f"{root.rstrip('/')}/{name}.parq[u]et"
