@@ -19,6 +19,7 @@ from meterlab.operators import splits as SP
 from meterlab.operators import store as S
 from meterlab.plans.chain import Chain
 from meterlab.plans.incremental import IncrementalChain, increments_for
+from meterlab.plans.refresh import full_refresh as run_full_refresh
 from meterlab.plans.workspace import fresh_folder
 from meterlab.streaming.jobs import StreamingChain, alert_model_predictions
 from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, STORE_COLUMNS
@@ -123,6 +124,11 @@ def stream_would_alert(spark: SparkSession, root: str) -> DataFrame:
     return stream.alert_classes()
 
 
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the whole chain in order; one row per stage with its stored row count."""
+    return run_full_refresh(spark, root)
+
+
 def gateway_daily_health(spark: SparkSession, root: str) -> DataFrame:
     """Per gateway and day: raw rows, bad timestamps, fully empty rows, files and meters."""
     raw = Chain.of(spark, root).raw("meter_readings")
@@ -332,6 +338,12 @@ def leaderboard(spark, root):
     return E.leaderboard(E.error_metrics(Chain.of(spark, root).residuals()))
 
 
+def model_wins(spark, root):
+    """How many meters each model wins on test MAE."""
+    return E.model_wins(E.best_model_per_meter(E.meter_error_metrics(
+        Chain.of(spark, root).residuals())))
+
+
 def best_model_per_meter(spark, root):
     """Per meter the model with the lowest test MAE and the runner-up MAE."""
     return E.best_model_per_meter(E.meter_error_metrics(Chain.of(spark, root).residuals()))
