@@ -6,63 +6,62 @@ impossible date or time such as 31/02, 24:00:00 or 12:61, makes the timestamp in
 is a number only when, after trimming spaces, it is an optional minus sign, digits and an
 optional fraction; everything else (``?``, empty, ``NaN``, ``inf``, ``1,25``, junk) is NULL, so
 no NaN or infinity ever reaches an aggregate.
+
+Parsing is staged: the shapes are checked and split once, the calendar day is built once, and
+both the timestamp and the rejection reason derive from those intermediate columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Shapes of valid reading text.
-DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
-def _part(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, pattern, idx).cast("int")
-
+def _int(parts: Column, i: int) -> Column:
+    # try_cast: shared subexpressions may be evaluated for every row, shape guard or not.
+    return parts.getItem(i).try_cast("int")
 
-def date_is_valid(date: Column) -> Column:
-    """True when the date text has the day/month/year shape and names a real calendar day."""
-    shaped = F.coalesce(date.rlike(DATE_PATTERN), F.lit(False))
-    real = F.try_make_timestamp_ntz(
-        years=_part(date, DATE_PATTERN, 3), months=_part(date, DATE_PATTERN, 2),
-        days=_part(date, DATE_PATTERN, 1), hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),
-    ).isNotNull()
-    return shaped & F.coalesce(real, F.lit(False))
 
+def with_timestamp(df: DataFrame, date_col: str = "reading_date",
+                   time_col: str = "reading_time") -> DataFrame:
+    """Add ``ts`` (zone-less, NULL when invalid) and ``reason`` ('bad_date', 'bad_time', NULL).
 
-def time_is_valid(time: Column) -> Column:
-    """True when the time text has the h:m:s shape with hour 0-23, minute and second 0-59."""
-    shaped = F.coalesce(time.rlike(TIME_PATTERN), F.lit(False))
-    in_range = (
-        (_part(time, TIME_PATTERN, 1) <= 23)
-        & (_part(time, TIME_PATTERN, 2) <= 59)
-        & (_part(time, TIME_PATTERN, 3) <= 59)
+    'bad_date' wins when both parts fail.
+    """
+    d, t = F.col(date_col), F.col(time_col)
+    split = df.select(
+        "*",
+        F.when(d.rlike(DATE_PATTERN), F.split(d, "/")).alias("_dp"),
+        F.when(t.rlike(TIME_PATTERN), F.split(t, ":")).alias("_tp"),
     )
-    return shaped & F.coalesce(in_range, F.lit(False))
-
-
-def reading_timestamp(date: Column, time: Column) -> Column:
-    """Zone-less timestamp of a reading, NULL when the date or the time is invalid."""
-    ts = F.try_make_timestamp_ntz(
-        years=_part(date, DATE_PATTERN, 3), months=_part(date, DATE_PATTERN, 2),
-        days=_part(date, DATE_PATTERN, 1), hours=_part(time, TIME_PATTERN, 1),
-        mins=_part(time, TIME_PATTERN, 2), secs=_part(time, TIME_PATTERN, 3),
+    dp, tp = F.col("_dp"), F.col("_tp")
+    h, m, s = _int(tp, 0), _int(tp, 1), _int(tp, 2)
+    day = split.select(
+        "*",
+        F.try_make_timestamp_ntz(
+            years=_int(dp, 2), months=_int(dp, 1), days=_int(dp, 0),
+            hours=F.lit(0), mins=F.lit(0), secs=F.lit(0),
+        ).alias("_day"),
+        F.coalesce(tp.isNotNull() & (h <= 23) & (m <= 59) & (s <= 59), F.lit(False))
+        .alias("_tok"),
+        (h * 3600 + m * 60 + s).alias("_sod"),
     )
-    return F.when(date_is_valid(date) & time_is_valid(time), ts)
-
-
-def invalid_reason(date: Column, time: Column) -> Column:
-    """'bad_date' when the date fails (whatever the time), 'bad_time' when only the time fails."""
-    return (
-        F.when(~date_is_valid(date), F.lit("bad_date"))
-        .when(~time_is_valid(time), F.lit("bad_time"))
+    valid = F.col("_day").isNotNull() & F.col("_tok")
+    offset = F.make_dt_interval(secs=F.col("_sod").cast("decimal(18,6)"))
+    return day.select(
+        *df.columns,
+        F.when(valid, F.col("_day") + offset).alias("ts"),
+        F.when(F.col("_day").isNull(), F.lit("bad_date"))
+        .when(~F.col("_tok"), F.lit("bad_time")).alias("reason"),
     )
 
 
 def measure(text: Column) -> Column:
     """Numeric value of a measure's text, NULL unless it is a plain decimal number."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.cast("double"))
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import month_start
-from meterlab.functions.parsing import invalid_reason, measure, reading_timestamp
+from meterlab.functions.parsing import measure, with_timestamp
 from meterlab.schemas import MEASURE_COLUMNS, MEASURES, READINGS_COLUMNS
 
 
@@ -21,11 +21,9 @@ def parse_readings(raw: DataFrame) -> DataFrame:
     Only measures present in ``raw`` are coerced, so callers can prune columns first and keep
     the Parquet scan narrow.
     """
-    date, time = F.col("reading_date"), F.col("reading_time")
-    return raw.select(
+    stamped = with_timestamp(raw)
+    return stamped.select(
         "*",
-        reading_timestamp(date, time).alias("ts"),
-        invalid_reason(date, time).alias("reason"),
         *[measure(F.col(src)).alias(dst) for src, dst in MEASURES.items() if src in raw.columns],
     )
 

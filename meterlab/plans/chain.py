@@ -31,7 +31,7 @@ from meterlab.operators.splits import with_split
 from meterlab.plans.prediction_store import PredictionStore
 from meterlab.plans.workspace import checkpoint_root, warehouse_for
 from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, PREDICTION_COLUMNS, READINGS_COLUMNS
-from meterlab.sources.tables import read_table
+from meterlab.sources.tables import read_table, spread
 
 _CHAINS: dict[tuple[str, str], "Chain"] = {}
 
@@ -56,7 +56,8 @@ class Chain:
 
     # -- helpers ---------------------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        return spread(df) if name == "meter_readings" else df
 
     def path(self, name: str) -> str:
         return f"{self.warehouse}/{name}"

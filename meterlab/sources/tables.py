@@ -31,3 +31,16 @@ def stream_path(root: str, name: str) -> str:
     landed as a single Parquet file or as a folder of files.
     """
     return f"{root.rstrip('/')}/{name}.parq[u]et"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer splits than cores.
+
+    Parsing landed text is CPU-heavy per row. A landing of many files already splits into many
+    tasks; a small landing (a few large row groups) would otherwise be parsed by one or two
+    tasks, so it is redistributed round-robin first. Large inputs are left untouched.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

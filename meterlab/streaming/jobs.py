@@ -19,7 +19,7 @@ from meterlab.operators.splits import with_split
 from meterlab.operators.store import latest_versions
 from meterlab.plans.incremental import IncrementalChain, MonthTable, read_if_exists
 from meterlab.schemas import METER_READINGS, PREDICTION_COLUMNS, TARGET
-from meterlab.sources.tables import stream_path
+from meterlab.sources.tables import spread, stream_path
 
 _BATCH_LOG = "batch_id long"
 
@@ -58,6 +58,7 @@ class StreamingChain:
         """Apply one micro-batch of raw rows (the ``foreachBatch`` function)."""
         if batch_id in self._done():
             return
+        raw = spread(raw)
         bad = parse_readings(raw).where(F.col("ts").isNull()).select(*raw.columns, "reason")
         bad.write.mode("overwrite").parquet(f"{self.state}/quarantine/batch_id={batch_id}")
         batch = self.chain.ingest_rows(raw)
