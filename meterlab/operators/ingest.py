@@ -16,15 +16,19 @@ from meterlab.schemas import MEASURE_COLUMNS, MEASURES, READINGS_COLUMNS
 
 
 def parse_readings(raw: DataFrame) -> DataFrame:
-    """Add ``ts`` (NULL when invalid), ``reason`` and the coerced measures to raw rows.
+    """Add ``ts`` (NULL when invalid), ``reason`` and the seven coerced measures to raw rows.
 
-    Only measures present in ``raw`` are coerced, so callers can prune columns first and keep
-    the Parquet scan narrow.
+    A measure column absent from ``raw`` is NULL, so callers can prune columns first and keep
+    the Parquet scan narrow; unused measures are pruned away by the optimizer.
     """
     stamped = with_timestamp(raw)
     return stamped.select(
         "*",
-        *[measure(F.col(src)).alias(dst) for src, dst in MEASURES.items() if src in raw.columns],
+        *[
+            (measure(F.col(src)) if src in raw.columns else F.lit(None).cast("double"))
+            .alias(dst)
+            for src, dst in MEASURES.items()
+        ],
     )
 
 
