@@ -11,6 +11,7 @@ neighbouring order statistics, as Spark's ``percentile``):
   per quantile) rows at the wanted ranks are picked out. No task ever holds a whole group; the
   only extra data are per-partition counts and the wanted ranks, both proportional to the number
   of groups, and Spark's adaptive execution broadcasts them only when their measured size allows.
+  The ranked rows are checkpointed so every branch reads the same positions.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ def ranked_percentiles(
     keys = list(keys)
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     parts = num_partitions or vals.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # Positions are materialised once (a reliable checkpoint in the cluster's checkpoint
+    # folder): both branches below must see the same range bounds and row positions, and a
+    # recomputed range shuffle would sample new bounds.
     ordered = (
         vals.repartitionByRange(int(parts), *keys, "_v")
         .sortWithinPartitions(*keys, "_v")
@@ -50,6 +54,7 @@ def ranked_percentiles(
             F.spark_partition_id().alias("_pid"),
             F.monotonically_increasing_id().alias("_mono"),
         )
+        .checkpoint(eager=True)
     )
     blocks = ordered.groupBy("_pid", *keys).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_mono").alias("_first")
