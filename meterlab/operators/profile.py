@@ -227,3 +227,36 @@ def gateway_daily_health(parsed_raw: DataFrame) -> DataFrame:
         F.count_distinct("meter_id").alias("meters"),
     )
 
+
+
+def readings_outside_service(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per registered meter with readings: readings before installation or after removal.
+
+    Readings are reduced per meter (counts against the service dates need the dates, so the
+    register, one row per meter, is joined first; Spark broadcasts it only when small).
+    """
+    register = meters.select("meter_id", "installed_at", "removed_at")
+    joined = readings.select("meter_id", "ts").join(register, "meter_id")
+    return joined.groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_if(F.col("ts") < F.col("installed_at")).alias("n_before_install"),
+        F.count_if(F.col("removed_at").isNotNull() & (F.col("ts") > F.col("removed_at")))
+        .alias("n_after_removal"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
+def gateway_pairing(raw: DataFrame, meters: DataFrame) -> DataFrame:
+    """Raw rows per meter and relaying gateway, flagged when it is not the meter's home gateway.
+
+    ``is_home`` is NULL for meters missing from the register. Raw rows are aggregated per meter
+    and gateway before the join, so the join moves one row per pair.
+    """
+    pairs = raw.groupBy("meter_id", "gateway_code").agg(F.count(F.lit(1)).alias("rows"))
+    homes = meters.select("meter_id", "home_gateway")
+    return pairs.join(homes, "meter_id", "left").select(
+        "meter_id", "gateway_code", "rows",
+        F.when(F.col("home_gateway").isNull(), F.lit(None).cast("boolean"))
+        .otherwise(F.col("gateway_code") == F.col("home_gateway")).alias("is_home"),
+    )

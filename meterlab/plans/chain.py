@@ -14,6 +14,7 @@ Stored tables are partitioned by month where a month is the natural unit of late
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, PREDICTION_COLUMNS
 from meterlab.sources.tables import read_table, spread
 
 _CHAINS: dict[tuple[str, str], "Chain"] = {}
+_CHAINS_LOCK = threading.Lock()
 
 
 class Chain:
@@ -45,14 +47,17 @@ class Chain:
         self.warehouse = (warehouse or warehouse_for(spark, self.root)).rstrip("/")
         self._built: set[str] = set()
         self._schemas: dict[str, object] = {}
+        # Reports may run from several threads of one application; a stage is built once.
+        self._lock = threading.RLock()
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "Chain":
         """The session's chain for ``root`` (stages are shared between reports)."""
         key = (checkpoint_root(spark), root.rstrip("/"))
-        if key not in _CHAINS or _CHAINS[key].spark is not spark:
-            _CHAINS[key] = cls(spark, root)
-        return _CHAINS[key]
+        with _CHAINS_LOCK:
+            if key not in _CHAINS or _CHAINS[key].spark is not spark:
+                _CHAINS[key] = cls(spark, root)
+            return _CHAINS[key]
 
     # -- helpers ---------------------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -62,8 +67,18 @@ class Chain:
     def path(self, name: str) -> str:
         return f"{self.warehouse}/{name}"
 
+    def stage(self, name: str, build: Callable[[], DataFrame],
+              partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Build and store a named stage once per session; read it back from storage."""
+        return self._stage(name, build, partition_by)
+
     def _stage(self, name: str, build: Callable[[], DataFrame],
                partition_by: tuple[str, ...] = ()) -> DataFrame:
+        with self._lock:
+            return self._stage_locked(name, build, partition_by)
+
+    def _stage_locked(self, name: str, build: Callable[[], DataFrame],
+                      partition_by: tuple[str, ...]) -> DataFrame:
         if name not in self._built:
             df = build()
             writer = df.write.mode("overwrite")
@@ -132,12 +147,20 @@ class Chain:
     def store(self) -> PredictionStore:
         """The prediction store, loaded with every accepted forecast batch (once per session)."""
         store = PredictionStore(self.spark, self.path("prediction_store"))
-        if "store" not in self._built:
-            batches = self.raw("forecast_batches")
-            store.append(S.accepted_rows(batches, self.batch_report()))
-            self._built.add("store")
+        with self._lock:
+            if "store" not in self._built:
+                batches = self.raw("forecast_batches")
+                store.append(S.accepted_rows(batches, self.batch_report()))
+                self._built.add("store")
         return store
 
+    def append_once(self, name: str, rows: DataFrame) -> None:
+        """Append forecast rows to the store once per session under ``name``."""
+        with self._lock:
+            if name not in self._built:
+                self.store().append(rows)
+                self._built.add(name)
+
     def batch_versions(self) -> DataFrame:
         """Stored rows of accepted forecast batches (baseline appends excluded)."""
         accepted = self.batch_report().where("accepted").select("batch_id")

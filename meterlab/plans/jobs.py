@@ -221,6 +221,18 @@ def unregistered_meter_readings(spark, root):
     return P.unregistered_meter_readings(chain.readings(), chain.raw("meters"))
 
 
+def readings_outside_service(spark, root):
+    """Per registered meter: readings before installation or after removal."""
+    chain = Chain.of(spark, root)
+    return P.readings_outside_service(chain.readings(), chain.raw("meters"))
+
+
+def gateway_pairing(spark, root):
+    """Raw rows per meter and relaying gateway, flagged against the meter's home gateway."""
+    chain = Chain.of(spark, root)
+    return P.gateway_pairing(chain.raw("meter_readings"), chain.raw("meters"))
+
+
 def late_arrivals(spark, root):
     """Per meter and day: how late readings reached the head-end."""
     return P.late_arrivals(_readings(spark, root))
@@ -271,10 +283,7 @@ def expanding_folds(spark, root, k: int = 3):
 def _baseline(spark, root, which: str) -> DataFrame:
     chain = Chain.of(spark, root)
     rows = chain.persistence() if which == "persistence" else chain.ffill()
-    name = f"{which}_appended"
-    if name not in chain._built:
-        chain.store().append(rows)
-        chain._built.add(name)
+    chain.append_once(f"{which}_appended", rows)
     return rows
 
 
