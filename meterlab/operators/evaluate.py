@@ -14,6 +14,9 @@ from meterlab.schemas import RESIDUAL_COLUMNS, TARGET
 
 METRICS = ["bias", "rmse", "mae", "error_med", "error_q95"]
 COMPARED_MODELS = ("baseline_lag1", "gbt_mae", "gbt_mae_tuned")
+# Error means are floating sums whose last bits depend on summation order; rankings compare
+# them at this many decimals, so mathematically equal errors tie and fall to the model name.
+RANK_DECIMALS = 9
 
 
 def residuals(predictions: DataFrame, split: DataFrame) -> DataFrame:
@@ -76,7 +79,8 @@ def leaderboard(metrics: DataFrame) -> DataFrame:
         F.max(F.when(F.col("subset") == s, F.col(c))).alias(f"{s}_{c}")
         for s in ("train", "test") for c in cols
     ])
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("test_mae"), "model_name"))
+    key = F.round("test_mae", RANK_DECIMALS)
+    rank = F.row_number().over(Window.orderBy(key.asc_nulls_last(), "model_name"))
     return wide.select(
         "model_name", rank.cast("int").alias("rank"),
         *[f"{s}_{c}" for s in ("train", "test") for c in cols],
@@ -86,7 +90,7 @@ def leaderboard(metrics: DataFrame) -> DataFrame:
 def best_model_per_meter(meter_metrics: DataFrame) -> DataFrame:
     """Per meter, the model with the lowest test MAE (ties: smaller name) and the runner-up MAE."""
     test = meter_metrics.where((F.col("subset") == "test") & F.col("mae").isNotNull())
-    w = Window.partitionBy("meter_id").orderBy("mae", "model_name")
+    w = Window.partitionBy("meter_id").orderBy(F.round("mae", RANK_DECIMALS), "model_name")
     ranked = test.select("meter_id", "model_name", "mae", F.row_number().over(w).alias("rn"))
     return ranked.where(F.col("rn") <= 2).groupBy("meter_id").agg(
         F.max(F.when(F.col("rn") == 1, F.col("model_name"))).alias("model_name"),
