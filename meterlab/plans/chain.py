@@ -92,9 +92,15 @@ class Chain:
 
     # -- ingest ----------------------------------------------------------------------------
     def readings(self) -> DataFrame:
-        """Typed readings, one per record, stored partitioned by month of ``ts``."""
+        """Typed readings, one per record, stored by month of ``ts`` and clustered by meter.
+
+        Files are sorted by meter and time within each month, so Parquet row-group statistics
+        let a scan for some meters or hours skip most of the table.
+        """
         df = self._stage(
-            "readings", lambda: I.with_month(I.clean_readings(self.raw("meter_readings"))),
+            "readings",
+            lambda: I.with_month(I.clean_readings(self.raw("meter_readings")))
+            .sortWithinPartitions("month", "meter_id", "ts"),
             ("month",),
         )
         return df.select(*READINGS_COLUMNS)
@@ -110,9 +116,9 @@ class Chain:
         """Meter-hours with means, sub-meter energy and coverage, partitioned by month."""
         df = self._stage(
             "hourly",
-            lambda: hourly_rollup(self.readings()).withColumn(
-                "month", month_start(F.col("hour"))
-            ),
+            lambda: hourly_rollup(self.readings())
+            .withColumn("month", month_start(F.col("hour")))
+            .sortWithinPartitions("month", "meter_id", "hour"),
             ("month",),
         )
         return df.select(*HOURLY_COLUMNS)
