@@ -36,6 +36,20 @@ def register_views(spark: SparkSession, chain: Chain) -> None:
     split.where(F.col("subset") == "test").select(*cols).createOrReplaceTempView("features_test")
 
 
+def query(spark: SparkSession, root: str, sql: str, args: dict | None = None) -> DataFrame:
+    """Run an ad-hoc SELECT over the named relations of an input folder.
+
+    Registers ``readings``, ``hourly``, ``features``, ``features_train``, ``features_test``,
+    ``residuals`` and ``predictions`` (the store's rows) as temporary views, then runs ``sql``
+    with named parameters bound by Spark (``:name`` markers), never spliced into the text.
+    """
+    chain = Chain.of(spark, root)
+    register_views(spark, chain)
+    chain.residuals().createOrReplaceTempView("residuals")
+    chain.store().rows().createOrReplaceTempView("predictions")
+    return spark.sql(sql, args=args or None)
+
+
 # -- ingest ------------------------------------------------------------------------------------
 def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings table: one row per record with a valid timestamp (written, read back)."""
