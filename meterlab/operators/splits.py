@@ -69,7 +69,8 @@ def split_shared_hours(features: DataFrame, cutoff) -> DataFrame:
     """Split on one calendar cutoff: no meter trains on an hour after another meter's test hour."""
     if cutoff is None:
         return features.withColumn("subset", F.lit("test"))
-    c = F.lit(cutoff).cast("timestamp_ntz")
+    # Text cast to TIMESTAMP_NTZ: a Python datetime literal would pass through the session zone.
+    c = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     subset = (
         F.when(F.col("hour") > c, F.lit("test"))
         .when(F.col(TARGET).isNotNull(), F.lit("train"))

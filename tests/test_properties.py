@@ -70,3 +70,24 @@ def test_ad_hoc_query_binds_parameters(spark, sf001):
     names = {t.name for t in spark.catalog.listTables() if t.isTemporary}
     assert {"readings", "hourly", "features", "features_train", "features_test",
             "residuals", "predictions"} <= names
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from meterlab.operators.splits import shared_cutoff, split_shared_hours
+
+    raw = _raw(spark, 3)
+    before = spark.conf.get("spark.sql.session.timeZone")
+
+    def run():
+        features = build_features(hourly_rollup(clean_readings(raw)))
+        cut = shared_cutoff(spark, features)
+        return _sorted(split_shared_hours(features, cut).select("meter_id", "hour", "subset"))
+
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        new_york = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == new_york
