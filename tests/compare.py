@@ -62,6 +62,6 @@ def assert_same(spark_df, ref: pd.DataFrame, rel: float = 1e-9) -> None:
     assert list(got.columns) == list(ref.columns), (list(got.columns), list(ref.columns))
     cols = list(got.columns)
     a, b = _rows(got, cols), _rows(ref, cols)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q, rel) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
