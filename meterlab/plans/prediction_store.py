@@ -102,11 +102,13 @@ class PredictionStore:
             index = version_index(rows, current.select("model_name", "meter_id", "model_ver"))
         else:
             index = version_index(rows)
+        # Validated, then written: computed once.
         stamped = stamp_versions(rows, index).join(
             index.select("model_name", "meter_id", "batch_id", "submitted_at"),
             ["model_name", "meter_id", "batch_id"],
-        )
+        ).cache()
         if not validate_store_rows(stamped.select(*STORE_COLUMNS)).isEmpty():
+            stamped.unpersist()
             raise StoreError("prediction rows have NULL fields or repeated hours")
         seq = (commits[-1][0] + 1) if commits else 0
         commit = f"{seq:08d}-{token}"
@@ -114,6 +116,7 @@ class PredictionStore:
         out.write.mode("errorifexists").partitionBy("model_name").parquet(
             f"{self.path}/commit={commit}"
         )
+        stamped.unpersist()
         self.spark.createDataFrame([(seq, commit)], _LOG_SCHEMA).write.mode("append").parquet(
             f"{self.path}/_log"
         )
