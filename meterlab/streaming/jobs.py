@@ -32,13 +32,15 @@ class StreamingChain:
     """
 
     def __init__(self, spark: SparkSession, root: str, state: str, hourly: bool = False,
-                 thresholds: DataFrame | None = None, predictions: DataFrame | None = None):
+                 thresholds: DataFrame | None = None, predictions: DataFrame | None = None,
+                 buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.state = state.rstrip("/")
         self.alerting = thresholds is not None and predictions is not None
         self.chain = IncrementalChain(
-            spark, root, state, maintain_hourly=hourly or self.alerting, maintain_features=False
+            spark, root, state, maintain_hourly=hourly or self.alerting, maintain_features=False,
+            buckets=buckets,
         )
         self.thresholds = thresholds
         self.predictions = predictions
@@ -47,7 +49,8 @@ class StreamingChain:
                 residuals(predictions.limit(0), self._split(self.chain.hourly.read().limit(0))),
                 thresholds.limit(0),
             ).schema
-            self.alerts = MonthTable(spark, f"{self.state}/alerts", "hour", schema)
+            self.alerts = MonthTable(spark, f"{self.state}/alerts", "hour", schema,
+                                     buckets=buckets)
 
     # -- sink --------------------------------------------------------------------------------
     def _done(self) -> set[int]:
