@@ -176,3 +176,29 @@ def fleet_hourly_load(hourly: DataFrame) -> DataFrame:
         F.sum(TARGET).alias("total_kw"),
         F.count_if(F.col("is_full_data_hour") == 1).alias("n_full_data"),
     )
+
+
+def forecast_coverage(predictions: DataFrame, split: DataFrame) -> DataFrame:
+    """Per model and meter: test hours, how many have a forecast, and the covered share.
+
+    Test hours come from the split (the meter's rows after its cut). Forecasts are counted
+    once per hour (a semi-join), and only model-meter pairs with any forecast are listed.
+    """
+    test = split.where(F.col("subset") == "test").select("meter_id", "hour")
+    n_test = test.groupBy("meter_id").agg(F.count(F.lit(1)).alias("n_test_hours"))
+    pairs = predictions.select("model_name", "meter_id").distinct()
+    hit = (
+        predictions.select("model_name", "meter_id", "hour").distinct()
+        .join(test, ["meter_id", "hour"], "left_semi")
+        .groupBy("model_name", "meter_id").agg(F.count(F.lit(1)).alias("n_forecast"))
+    )
+    return (
+        pairs.join(n_test, "meter_id", "left").join(hit, ["model_name", "meter_id"], "left")
+        .select(
+            "model_name", "meter_id",
+            F.coalesce(F.col("n_test_hours"), F.lit(0)).cast("bigint").alias("n_test_hours"),
+            F.coalesce(F.col("n_forecast"), F.lit(0)).cast("bigint").alias("n_forecast"),
+        )
+        .withColumn("coverage", F.when(F.col("n_test_hours") > 0,
+                                       F.col("n_forecast") / F.col("n_test_hours")))
+    )

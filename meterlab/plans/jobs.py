@@ -393,6 +393,12 @@ def metrics_by_tariff(spark, root):
     return E.metrics_by_tariff(chain.residuals(), chain.raw("meters"))
 
 
+def forecast_coverage(spark, root):
+    """Per model and meter: share of the meter's test hours that have a forecast."""
+    chain = Chain.of(spark, root)
+    return E.forecast_coverage(chain.predictions(), chain.split())
+
+
 def error_quantiles_approx(spark, root):
     """Sketch-based median and 95th percentile of absolute error per model and subset."""
     return E.error_quantiles_approx(Chain.of(spark, root).residuals())
