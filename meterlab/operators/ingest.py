@@ -40,7 +40,15 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     Distinct records sharing a meter and minute are all kept. The aggregate is partial on the map
     side, so repeated rows within a file never cross the shuffle.
     """
-    parsed = parse_readings(raw).where(F.col("ts").isNotNull())
+    return collapse_copies(parse_readings(raw))
+
+
+def collapse_copies(parsed: DataFrame) -> DataFrame:
+    """Keep rows with a valid timestamp and collapse copies of a record (see ``clean_readings``).
+
+    Takes the output of ``parse_readings``, so a caller can observe the parsed rows first.
+    """
+    parsed = parsed.where(F.col("ts").isNotNull())
     payload = F.struct("meter_id", "ts", *MEASURE_COLUMNS)
     order = F.struct("received_at", "file_id")
     best = parsed.groupBy("record_id").agg(

@@ -17,7 +17,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import month_start
@@ -95,15 +95,39 @@ class Chain:
         """Typed readings, one per record, stored by month of ``ts`` and clustered by meter.
 
         Files are sorted by meter and time within each month, so Parquet row-group statistics
-        let a scan for some meters or hours skip most of the table.
+        let a scan for some meters or hours skip most of the table. The ingest counts (rows
+        read, bad timestamps, rows written) are observed during the same write and stored as
+        the ``ingest_report`` table.
         """
-        df = self._stage(
-            "readings",
-            lambda: I.with_month(I.clean_readings(self.raw("meter_readings")))
-            .sortWithinPartitions("month", "meter_id", "ts"),
-            ("month",),
-        )
-        return df.select(*READINGS_COLUMNS)
+        with self._lock:
+            if "readings" not in self._built:
+                read_obs, written_obs = Observation("ingest_read"), Observation("ingest_written")
+                parsed = I.parse_readings(self.raw("meter_readings")).observe(
+                    read_obs, F.count(F.lit(1)).alias("rows_read"),
+                    F.count_if(F.col("ts").isNull()).alias("bad_ts"),
+                )
+                cleaned = I.collapse_copies(parsed).observe(
+                    written_obs, F.count(F.lit(1)).alias("rows_written")
+                )
+                self._stage(
+                    "readings",
+                    lambda: I.with_month(cleaned).sortWithinPartitions("month", "meter_id", "ts"),
+                    ("month",),
+                )
+                read, written = read_obs.get, written_obs.get
+                report = [(read["rows_read"], read["bad_ts"], written["rows_written"])]
+                self._stage(
+                    "ingest_report",
+                    lambda: self.spark.createDataFrame(
+                        report, "rows_read long, bad_ts long, rows_written long"
+                    ),
+                )
+        return self._stage("readings", lambda: None, ("month",)).select(*READINGS_COLUMNS)
+
+    def ingest_report(self) -> DataFrame:
+        """Rows read, rows with bad timestamps and readings written by this chain's ingest."""
+        self.readings()
+        return self._stage("ingest_report", lambda: None)
 
     def quarantine(self) -> DataFrame:
         """Raw rows with invalid timestamps and their reason."""

@@ -69,9 +69,11 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Rows read, rows with bad timestamps and readings written by the ingest."""
-    chain = Chain.of(spark, root)
-    return I.ingest_counts(chain.raw("meter_readings"), chain.readings())
+    """Rows read, rows with bad timestamps and readings written by the ingest.
+
+    The counts are observed while the readings table is written, not by a second pass.
+    """
+    return Chain.of(spark, root).ingest_report()
 
 
 def _incremental(spark: SparkSession, root: str, purpose: str, hourly: bool,
