@@ -105,3 +105,32 @@ def test_full_refresh_reports_every_stage(spark, sf001):
     assert stages["hourly"] == stages["features"] == jobs.build_hourly(spark, sf001).count()
     assert stages["residuals"] == jobs.residuals(spark, sf001).count()
     assert stages["alerts"] == jobs.classify_alerts(spark, sf001).count()
+
+
+def test_alert_laws(spark, sf001):
+    alerts = jobs.classify_alerts(spark, sf001)
+    per_meter_alerts = {r.meter_id: r.n for r in
+                        alerts.where("alert = 1").groupBy("meter_id").agg(F.count("*").alias("n")).collect()}
+    durations = {r.meter_id: r.total for r in jobs.alert_incidents(spark, sf001)
+                 .groupBy("meter_id").agg(F.sum("duration_hrs").alias("total")).collect()}
+    assert durations == per_meter_alerts
+    hours = {r.meter_id: r.n for r in alerts.groupBy("meter_id").agg(F.count("*").alias("n")).collect()}
+    counted = {r.meter_id: r.total for r in jobs.alert_counts(spark, sf001)
+               .groupBy("meter_id").agg(F.sum("n_hours").alias("total")).collect()}
+    assert counted == hours
+    shares = [r.share for r in jobs.incident_durations(spark, sf001).collect()]
+    assert not shares or abs(sum(shares) - 1.0) < 1e-12
+
+
+def test_keyed_stages_never_window_in_one_partition(spark, sf001):
+    from meterlab.operators.baselines import last_known_target
+    from meterlab.operators.features import build_features
+    from meterlab.operators.splits import with_split
+    from meterlab.plans.chain import Chain
+
+    chain = Chain.of(spark, sf001)
+    for df in (build_features(chain.hourly()),
+               last_known_target(with_split(chain.features()))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan
+        assert "hashpartitioning(meter_id" in plan
