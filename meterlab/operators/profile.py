@@ -1,9 +1,9 @@
 """Data-quality profiling of typed readings, per meter.
 
 All profiles group by meter (and a calendar bucket), so Spark aggregates partially on the map
-side and shuffles one partial row per meter and bucket per task. Exact quantiles per meter use
-``percentile``: one meter's minutes are bounded by its time span. The ``approx`` variants keep
-fixed-size sketches for very large raw data.
+side and shuffles one partial row per meter and bucket per task. Exact quartiles of minute
+readings use the distributed rank selection, so even a meter holding a large share of all
+readings is never gathered into one task. The ``approx`` variants keep fixed-size sketches.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import month_start, seconds_between
-from meterlab.operators.quantiles import grouped_percentiles
+from meterlab.operators.quantiles import ranked_percentiles
 from meterlab.operators.runs import number_runs
 from meterlab.schemas import MEASURE_COLUMNS
 
@@ -101,7 +101,9 @@ def describe_target(readings: DataFrame, approx: bool = False, accuracy: int = 1
                                 accuracy).alias("_p")
         ).select("meter_id", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
     else:
-        q = grouped_percentiles(vals, ["meter_id"], "active_kw", (0.25, 0.5, 0.75), names)
+        # Minute readings per meter are not bounded by the calendar (re-sends sharing a minute
+        # are all kept), so a hot meter must not meet in one task: distributed selection.
+        q = ranked_percentiles(vals, ["meter_id"], "active_kw", (0.25, 0.5, 0.75), names)
     return base.join(q, "meter_id").select(
         "meter_id", "n", "mean", "std", "min", "q25", "q50", "q75", "max"
     )
