@@ -87,7 +87,11 @@ class Chain:
             writer.parquet(self.path(name))
             self._schemas[name] = df.schema
             self._built.add(name)
-        # The plan's schema, not inference: an empty stage (no files) still reads as empty.
+        return self._stored(name)
+
+    def _stored(self, name: str) -> DataFrame:
+        """A stage built in this session, read back with the plan's schema (not inference,
+        so an empty stage with no files still reads as empty)."""
         return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
     # -- ingest ----------------------------------------------------------------------------
@@ -122,12 +126,12 @@ class Chain:
                         report, "rows_read long, bad_ts long, rows_written long"
                     ),
                 )
-        return self._stage("readings", lambda: None, ("month",)).select(*READINGS_COLUMNS)
+        return self._stored("readings").select(*READINGS_COLUMNS)
 
     def ingest_report(self) -> DataFrame:
         """Rows read, rows with bad timestamps and readings written by this chain's ingest."""
         self.readings()
-        return self._stage("ingest_report", lambda: None)
+        return self._stored("ingest_report")
 
     def quarantine(self) -> DataFrame:
         """Raw rows with invalid timestamps and their reason."""
