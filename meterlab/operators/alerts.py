@@ -135,8 +135,13 @@ def with_previous_actual(test_resid: DataFrame) -> DataFrame:
 
 
 def incident_context(top: DataFrame, resid: DataFrame, model: str = ALERT_MODEL) -> DataFrame:
-    """Top incidents with the actual, forecast and previous actual at their first hour."""
+    """Top incidents with the actual, forecast and previous actual at their first hour.
+
+    Only the meters of the top list (at most k) need the previous-actual window, so the test
+    residuals are semi-joined with them first; the list's size is bounded by k.
+    """
     test = resid.where((F.col("model_name") == model) & (F.col("subset") == "test"))
+    test = test.join(top.select("meter_id").distinct(), "meter_id", "left_semi")
     ctx = with_previous_actual(test).select(
         "meter_id", F.col("hour").alias("start"), "gt", "pred", "resid", "prev_gt"
     )
