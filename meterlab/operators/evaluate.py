@@ -87,6 +87,16 @@ def leaderboard(metrics: DataFrame) -> DataFrame:
     )
 
 
+def test_mae_by_meter(resid: DataFrame) -> DataFrame:
+    """Test MAE per model and meter (what model choice per meter needs, and nothing more)."""
+    return (
+        resid.where(F.col("subset") == "test")
+        .groupBy("model_name", "meter_id")
+        .agg(F.avg("abs_resid").alias("mae"))
+        .withColumn("subset", F.lit("test"))
+    )
+
+
 def best_model_per_meter(meter_metrics: DataFrame) -> DataFrame:
     """Per meter, the model with the lowest test MAE (ties: smaller name) and the runner-up MAE."""
     test = meter_metrics.where((F.col("subset") == "test") & F.col("mae").isNotNull())

@@ -365,13 +365,13 @@ def leaderboard(spark, root):
 
 def model_wins(spark, root):
     """How many meters each model wins on test MAE."""
-    return E.model_wins(E.best_model_per_meter(E.meter_error_metrics(
+    return E.model_wins(E.best_model_per_meter(E.test_mae_by_meter(
         Chain.of(spark, root).residuals())))
 
 
 def best_model_per_meter(spark, root):
     """Per meter the model with the lowest test MAE and the runner-up MAE."""
-    return E.best_model_per_meter(E.meter_error_metrics(Chain.of(spark, root).residuals()))
+    return E.best_model_per_meter(E.test_mae_by_meter(Chain.of(spark, root).residuals()))
 
 
 def mae_by_hour_of_day(spark, root):
