@@ -25,6 +25,7 @@ from meterlab.llm.words import Words, mixed, span_hashes, split_words, text_slic
 SHINGLE = 5
 #: Shingles fall into this many slots, which are ordered by how often their shingles occur.
 SLOTS = 1 << 16
+DOC_SLOTS = 1 << 22
 #: The global order is cut into this many fragments.
 FRAGMENTS = 4
 
@@ -62,8 +63,16 @@ def set_classes(hashes: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.nd
     return size, mixed(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
-def _shared_prefixes(texts: DataFrame, order: np.ndarray) -> DataFrame:
-    """Class and size of the sets that share a shingle of their first fifth, by shingle."""
+def _shared_prefixes(texts: DataFrame, order: np.ndarray, percent: int) -> DataFrame:
+    """Class, size and lone shingles of the sets that share a shingle of their first fifth.
+
+    Sets that are similar at 80 per cent have, together, at most a quarter of the smaller one's
+    size not in common. So a shared shingle of one set's first fifth stands in the other's first
+    half, and only the first halves are compared here. ``lone`` counts the shingles of the first
+    fifth that no set of comparable size has: no partner can have them either. A set that shares
+    less than a fifth of its size in the first half has no partner and is left out; most texts that
+    only quote a passage go that way.
+    """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,28 +80,52 @@ def _shared_prefixes(texts: DataFrame, order: np.ndarray) -> DataFrame:
                 shingles, text, hashes = shingle_sets(part, order)
                 size, classes = set_classes(hashes, text, len(part))
                 place = np.arange(len(text)) - np.concatenate([[0], np.cumsum(size)])[text]
-                early = place < size[text] - -(-4 * size[text] // 5) + 1
+                early = place <= size[text] // 2
                 # Equal sets of a slice are passed on once.
                 once = np.zeros(len(part), bool)
                 once[np.unique(classes, return_index=True)[1]] = True
                 early &= once[text]
-                yield from scatter(shingles[early], place[early], text[early], classes, size, buckets)
+                yield from scatter(shingles[early], place[early], text[early], classes, size, buckets, short=True)
 
     def resolve(table: pa.Table) -> pa.Table:
-        shingles, _, classes, sizes = gather(table)
-        place = np.lexsort((classes, shingles))
-        shingles, classes, sizes = shingles[place], classes[place], sizes[place]
+        shingles, places, classes, sizes = gather(table, short=True)
+        place = np.lexsort((classes, sizes, shingles))
+        shingles, classes, sizes, places = shingles[place], classes[place], sizes[place], places[place]
         same = shingles[1:] == shingles[:-1]
         new = np.append(True, ~same | (classes[1:] != classes[:-1]))[: len(classes)]
-        shingles, classes, sizes = shingles[new], classes[new], sizes[new]
-        same = shingles[1:] == shingles[:-1]
-        shared = np.append(same, False) | np.append(False, same) if len(shingles) else new[:0]
-        columns = {"shingle": shingles.view(np.int64), "class": classes, "size": sizes}
+        shingles, classes, sizes, places = shingles[new], classes[new], sizes[new], places[new]
+        beside = (shingles[1:] == shingles[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
+        shared = np.append(beside, False) | np.append(False, beside) if len(shingles) else new[:0]
+        bucket = int(table["bucket"][0].as_py()) << 32
+        columns = {"shingle": shingles + np.int64(bucket), "class": classes, "size": sizes, "place": places}
         return pa.table({name: values[shared] for name, values in columns.items()})
 
     buckets = bucket_count(texts)
     packed = texts.select("text").mapInArrow(prefixes, FIELDS)
-    return packed.groupBy("bucket").applyInArrow(resolve, "shingle long, class long, size long")
+    fields = "shingle long, class long, size long, place int"
+    shared = packed.groupBy("bucket").applyInArrow(resolve, fields).checkpoint()
+    lone = F.ceil(F.col("size") / 5) - F.count_if(F.expr("5 * place < size"))
+    sets = shared.groupBy("class", "size").agg(F.count("*").alias("shared"), lone.alias("lone"))
+    able = sets.where("5 * shared >= size and 4 * lone <= size").select("class", "lone")
+    return shared.where("place <= size div 5").drop("place").join(able, "class")
+
+
+def _only(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of some documents, with their classes.
+
+    A table of 2^22 bits, of one size for any corpus, holds back most other texts before the join.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(DOC_SLOTS)).cast("int")
+    wanted = np.zeros(DOC_SLOTS, bool)
+    for row in docs.select(slot.alias("slot")).distinct().toLocalIterator():
+        wanted[row["slot"]] = True
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted[np.asarray(batch.column(2))])).select(["doc", "text"])
+
+    held = texts.withColumn("slot", slot).mapInArrow(run, texts.schema)
+    return held.join(docs, "doc")
 
 
 def _fragments(texts: DataFrame, order: np.ndarray) -> DataFrame:
@@ -120,28 +153,31 @@ def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataF
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ones, others = (batch.column(i).to_pylist() for i in (4, 5))
+            ones, others = (batch.column(i).to_pylist() for i in (5, 6))
             shared = [
                 len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
                 for x, y in zip(ones, others, strict=True)
             ]
-            names = ["a", "b", "size_a", "size_b", "shared"]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(shared, pa.int64())], names)
+            names = ["a", "b", "size_a", "size_b", "fragment", "shared"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(shared, pa.int64())], names)
 
     one = fragments.select(F.col("class").alias("a"), "fragment", F.col("part").alias("part_a"))
     other = fragments.select(F.col("class").alias("b"), "fragment", F.col("part").alias("part_b"))
     both = pairs.join(one, "a").join(other, ["b", "fragment"])
-    both = both.select("a", "b", "size_a", "size_b", "part_a", "part_b")
-    partial = both.mapInArrow(count, "a long, b long, size_a long, size_b long, shared long")
+    both = both.select("a", "b", "size_a", "size_b", "fragment", "part_a", "part_b")
+    fields = "a long, b long, size_a long, size_b long, fragment long, shared long"
+    # A document that occurs twice has its fragments twice, with equal counts.
+    partial = both.mapInArrow(count, fields).distinct()
     summed = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     return summed.where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
 def _comparable(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs whose set sizes allow the similarity."""
+    """Distinct pairs whose set sizes and lone shingles allow the similarity."""
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    return pairs.where((F.col("a") != F.col("b")) & (100 * small >= percent * large)).distinct()
+    near = (100 * small >= percent * large) & (4 * (F.col("lone_a") + F.col("lone_b")) <= small)
+    return pairs.where((F.col("a") != F.col("b")) & near).select("a", "b", "size_a", "size_b").distinct()
 
 
 def _slot_order(counts: DataFrame) -> np.ndarray:
@@ -189,14 +225,15 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", percent: in
     order = _slot_order(slots.groupBy("slot").agg(F.sum("n").alias("n")))
     sets = described.where("slots is null").select("doc", "class", "size")
 
-    members = _shared_prefixes(texts, order).checkpoint()
-    leaders = members.groupBy("shingle").agg(F.min(F.struct("class", "size")).alias("leader"))
+    members = _shared_prefixes(texts, order, percent).checkpoint()
+    leaders = members.groupBy("shingle").agg(F.min(F.struct("lone", "class", "size")).alias("leader"))
     stars = members.join(leaders, "shingle").select(
         F.col("class").alias("a"), F.col("leader.class").alias("b"),
         F.col("size").alias("size_a"), F.col("leader.size").alias("size_b"),
+        F.col("lone").alias("lone_a"), F.col("leader.lone").alias("lone_b"),
     )
     chosen = sets.join(members.select("class").distinct(), "class").groupBy("class").agg(F.min("doc").alias("doc"))
-    fragments = _fragments(texts.join(chosen, "doc"), order).dropDuplicates(["class", "fragment"]).checkpoint()
+    fragments = _fragments(_only(texts, chosen), order).checkpoint()
     links = similar_pairs(_comparable(stars, percent), fragments, percent).checkpoint()
     found = connected_components(links)
 
@@ -204,13 +241,17 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", percent: in
     labelled = members.join(found, members["class"] == found["vertex"], "left").withColumn("label", label)
     mixed_shingles = labelled.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most"))
     open_shingles = mixed_shingles.where("least < most").select("shingle")
-    rest = labelled.join(open_shingles, "shingle").select("shingle", "class", "size", "label")
+    rest = labelled.join(open_shingles, "shingle").select("shingle", "class", "size", "lone", "label")
     one, other = (
-        rest.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "size", "label")))
+        rest.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "size", "lone", "label")))
         for side in ("a", "b")
     )
-    across = one.join(other, "shingle").where("label_a < label_b and 5 * least(size_a, size_b) >= 4 * greatest(size_a, size_b)")
-    across = across.select(F.col("class_a").alias("a"), F.col("class_b").alias("b"), "size_a", "size_b")
+    allowed = (
+        "label_a < label_b and 5 * least(size_a, size_b) >= 4 * greatest(size_a, size_b)"
+        " and 4 * (lone_a + lone_b) <= least(size_a, size_b)"
+    )
+    across = one.join(other, ["shingle"]).where(allowed)
+    across = across.withColumnsRenamed({"class_a": "a", "class_b": "b"})
     more = similar_pairs(_comparable(across, percent), fragments, percent)
     found = connected_components(links.union(more))
 

@@ -26,24 +26,33 @@ def bucket_count(docs: DataFrame, text: str = "text") -> int:
 
 
 def scatter(
-    hashes: np.ndarray, places: np.ndarray, text: np.ndarray, keys: np.ndarray, docs: np.ndarray, buckets: int
+    hashes: np.ndarray,
+    places: np.ndarray,
+    text: np.ndarray,
+    keys: np.ndarray,
+    docs: np.ndarray,
+    buckets: int,
+    short: bool = False,
 ) -> Iterator[pa.RecordBatch]:
     """Pack postings by bucket.
 
     ``places`` and ``text`` say where each hash stands, ``keys`` and ``docs`` hold two numbers for
-    each text. Without hashes the postings need no resolving and are spread by their keys.
+    each text. Without hashes the postings need no resolving and are spread by their keys. ``short``
+    hashes travel as their last 32 bits: in a bucket, few different ones are then equal, and a
+    caller that uses them to find candidates only has some more of these.
     """
-    by = hashes >> np.uint64(20) if len(hashes) else keys[text].view(np.uint64)
+    by = hashes >> np.uint64(32) if len(hashes) else keys[text].view(np.uint64)
     bucket = (by % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
+    sent = hashes.astype(np.uint32) if short else hashes
     rows = []
     for begin, end in zip(cuts, cuts[1:], strict=False):
         part = order[begin:end]
         runs = np.flatnonzero(np.diff(text[part], prepend=-1))
         held = text[part[runs]]
         values = (
-            hashes[part] if len(hashes) else hashes,
+            sent[part] if len(sent) else sent,
             places[part].astype(np.int32),
             np.diff(runs, append=len(part)).astype(np.int32),
             keys[held],
@@ -56,7 +65,7 @@ def scatter(
         yield pa.RecordBatch.from_arrays(columns, names=_NAMES)
 
 
-def gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def gather(table: pa.Table, short: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, places, keys and docs of all postings in packed rows."""
 
     def joined(name: str, kind: type) -> np.ndarray:
@@ -64,7 +73,7 @@ def gather(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
     counts = joined("counts", np.int32)
     keys, docs = (np.repeat(joined(name, np.int64), counts) for name in ("keys", "docs"))
-    return joined("hashes", np.uint64), joined("places", np.int32), keys, docs
+    return joined("hashes", np.uint32 if short else np.uint64), joined("places", np.int32), keys, docs
 
 
 def places_by_key(keys: np.ndarray, places: np.ndarray, name: str = "places") -> pa.Table:
