@@ -190,7 +190,7 @@ def remove_personal_data(docs: DataFrame, id_column: str = "doc_id") -> DataFram
     All other columns and all rows are kept, texts without personal data unchanged.
     """
     marked = find_personal_data(docs, id_column).where(F.size("spans") > 0)
-    marked = marked.groupBy("row").agg(F.first(F.concat("spans", "terms")).alias("__spans"))
+    marked = marked.groupBy(F.col("row").alias("__row")).agg(F.first(F.concat("spans", "terms")).alias("__spans"))
     keyed = docs.withColumn("__row", F.xxhash64(id_column, "text"))
 
     def compute(texts: pa.Array, spans: pa.Array) -> list[list]:
@@ -204,5 +204,5 @@ def remove_personal_data(docs: DataFrame, id_column: str = "doc_id") -> DataFram
             out.append("".join([*parts, text[begin:]]) if parts else text)
         return [out]
 
-    joined = keyed.join(marked, F.col("__row") == marked["row"], "left")
+    joined = keyed.join(marked, "__row", "left")
     return add_text_columns(joined, "text", "text string", compute, "__spans").select(docs.columns)
