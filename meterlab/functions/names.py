@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Model names become directory names in the prediction store, so only these characters pass.
-MODEL_NAME_PATTERN = r"^[A-Za-z0-9_.-]+$"
+MODEL_NAME_PATTERN = r"^[A-Za-z0-9_.-]+\z"
 
 
 def model_name_is_valid(name: Column) -> Column:

@@ -5,7 +5,7 @@ joined with the reading time (hour:minute:second, one or two digits each). Anyth
 impossible date or time such as 31/02, 24:00:00 or 12:61, makes the timestamp invalid. A measure
 is a number only when, after trimming spaces, it is an optional minus sign, digits and an
 optional fraction; everything else (``?``, empty, ``NaN``, ``inf``, ``1,25``, junk) is NULL, so
-no NaN or infinity ever reaches an aggregate.
+no NaN or infinity ever reaches an aggregate. That includes digits too many for a double.
 
 Parsing is staged: the shapes are checked and split once, the calendar day is built once, and
 both the timestamp and the rejection reason derive from those intermediate columns.
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Shapes of valid reading text.
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _int(parts: Column, i: int) -> Column:
@@ -64,4 +64,5 @@ def with_timestamp(df: DataFrame, date_col: str = "reading_date",
 def measure(text: Column) -> Column:
     """Numeric value of a measure's text, NULL unless it is a plain decimal number."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    value = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)

@@ -188,13 +188,6 @@ class Chain:
                 self._built.add("store")
         return store
 
-    def append_once(self, name: str, rows: DataFrame) -> None:
-        """Append forecast rows to the store once per session under ``name``."""
-        with self._lock:
-            if name not in self._built:
-                self.store().append(rows)
-                self._built.add(name)
-
     def batch_versions(self) -> DataFrame:
         """Stored rows of accepted forecast batches (baseline appends excluded)."""
         accepted = self.batch_report().where("accepted").select("batch_id")

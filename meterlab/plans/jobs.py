@@ -17,14 +17,19 @@ from meterlab.operators import ingest as I
 from meterlab.operators import profile as P
 from meterlab.operators import splits as SP
 from meterlab.operators import store as S
+from meterlab.operators import drift
 from meterlab.plans.chain import Chain
-from meterlab.plans.incremental import IncrementalChain, increments_for
+from meterlab.plans.incremental import IncrementalChain
 from meterlab.plans.refresh import full_refresh as run_full_refresh
 from meterlab.plans.workspace import fresh_folder
 from meterlab.streaming.jobs import StreamingChain, alert_model_predictions
 from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, STORE_COLUMNS
 
 
+#: Landed files that one increment applies, however many are waiting.
+FILES_PER_COMMIT = 500
+
+
 def register_views(spark: SparkSession, chain: Chain) -> None:
     """Expose the readings, hourly, feature, train and test relations by name."""
     split = chain.split()
@@ -50,6 +55,30 @@ def query(spark: SparkSession, root: str, sql: str, args: dict | None = None) ->
     return spark.sql(sql, args=args or None)
 
 
+def query_named_tables(
+    spark: SparkSession, root: str, statement: str = "SELECT * FROM power_features_test"
+) -> DataFrame:
+    """Run one SELECT over the readings, hourly, feature, split and prediction tables by name."""
+    chain = Chain.of(spark, root)
+    columns = [*FEATURE_COLUMNS, "row_num", "total_rows"]
+    tables = {
+        "raw_power": chain.readings(),
+        "power_hourly": chain.hourly(),
+        "power_features": chain.features(),
+        "power_features_train": chain.split().where(F.col("subset") == "train").select(*columns),
+        "power_features_test": chain.split().where(F.col("subset") == "test").select(*columns),
+        "model_predictions": chain.store().rows(),
+    }
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the target and each model input moved between training and test hours."""
+    return drift.feature_drift(Chain.of(spark, root).split())
+
+
 # -- ingest ------------------------------------------------------------------------------------
 def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings table: one row per record with a valid timestamp (written, read back)."""
@@ -84,10 +113,9 @@ def _incremental(spark: SparkSession, root: str, purpose: str, hourly: bool,
     run over the same state picks up the remaining files.
     """
     state = fresh_folder(spark, root, purpose)
-    per_commit = increments_for(spark, root)
 
     def make() -> IncrementalChain:
-        return IncrementalChain(spark, root, state, per_commit, hourly, features)
+        return IncrementalChain(spark, root, state, FILES_PER_COMMIT, hourly, features)
 
     make().run(max_increments=2)
     chain = make()
@@ -299,7 +327,7 @@ def expanding_folds(spark, root, k: int = 3):
 def _baseline(spark, root, which: str) -> DataFrame:
     chain = Chain.of(spark, root)
     rows = chain.persistence() if which == "persistence" else chain.ffill()
-    chain.append_once(f"{which}_appended", rows)
+    chain.store().append(rows)
     return rows
 
 

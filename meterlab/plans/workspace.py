@@ -27,6 +27,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def durable_root(spark: SparkSession) -> str:
+    """A folder that later sessions find again.
+
+    Spark keeps each session's checkpoints in a subfolder of its own; this is the folder above.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 def input_tag(root: str) -> str:
     """A short, path-safe tag for an input folder."""
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", root.rstrip("/").rsplit("/", 1)[-1]) or "root"

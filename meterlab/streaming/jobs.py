@@ -53,13 +53,15 @@ class StreamingChain:
                                      buckets=buckets)
 
     # -- sink --------------------------------------------------------------------------------
-    def _done(self) -> set[int]:
+    def _last_batch(self) -> int:
+        """The largest batch id applied so far; Spark numbers micro-batches in order."""
         log = read_if_exists(self.spark, _BATCH_LOG, f"{self.state}/_batches")
-        return set() if log is None else {r["batch_id"] for r in log.collect()}
+        last = None if log is None else log.agg(F.max("batch_id")).first()[0]
+        return -1 if last is None else last
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of raw rows (the ``foreachBatch`` function)."""
-        if batch_id in self._done():
+        if batch_id <= self._last_batch():
             return
         raw = spread(raw)
         bad = parse_readings(raw).where(F.col("ts").isNull()).select(*raw.columns, "reason")
