@@ -231,5 +231,5 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", width: float = 4.0
     reach = F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(0.02)) * width
     bands = bands.select("lang", (F.col("q")[1] - reach).alias("lower"), (F.col("q")[1] + reach).alias("upper"))
     inside = F.col("log2_perplexity").between(F.col("lower"), F.col("upper"))
-    judged = scored.join(bands, "lang", "left")
+    judged = scored.join(F.broadcast(bands), "lang", "left")  # three numbers for each language
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
