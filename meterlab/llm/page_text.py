@@ -150,7 +150,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame
     groups = open_hosts.select("host", F.ceil(F.col("count") / PAGES_PER_GROUP).alias("groups"))
     parts = parts.join(groups, "host")
     group = F.pmod(F.xxhash64("path", "page"), F.col("groups"))
-    near = Window.partitionBy("host", group).orderBy("path", "page", "url")
+    parts = parts.withColumn("group", group).repartition("host", "group")  # else dealt by host alone
+    near = Window.partitionBy("host", "group").orderBy("path", "page", "url")
     neighbour = F.coalesce(F.lead("undecided").over(near), F.lag("undecided").over(near))
     paired = parts.withColumn("neighbour", neighbour)
 
