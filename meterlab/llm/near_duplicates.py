@@ -5,8 +5,10 @@ the first fifth of each, so only documents that do are compared. The order is cu
 the overlap of a pair is counted in each fragment by itself, and the counts are summed per pair.
 
 Documents with equal sets are one class and are compared once. Among the classes that share a
-shingle, each is first compared with one of them; the components that arise from these links leave
-few pairs, and every pair of classes that still lies in two components is compared as well.
+shingle, each is first compared with one of them, the leader. Two similar classes that are not both
+similar to their leader must differ from it in a common shingle: were their differences disjoint,
+the leader would lie between them and be similar to both. So the second comparison takes only
+classes that share such a difference, and a large group of loosely related texts has few of them.
 """
 
 from __future__ import annotations
@@ -173,6 +175,41 @@ def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataF
     return summed.where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
+def _differences(spokes: DataFrame, fragments: DataFrame) -> DataFrame:
+    """Shingles that a class or its leader has alone, in global order, with their places.
+
+    ``spokes`` has the columns leader, class, size, lone and label. Similar sets differ in at most a
+    quarter of the smaller one's size, so their first common difference stands within a quarter of
+    either size, and the rest is left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ones, others = (batch.column(i).to_pylist() for i in (5, 6))
+            size = np.asarray(batch.column(2))
+            apart = [
+                np.setxor1d(np.frombuffer(b"".join(x), np.uint64), np.frombuffer(b"".join(y), np.uint64), assume_unique=True)
+                for x, y in zip(ones, others, strict=True)
+            ]
+            kept = [values[: n // 4 + 1] for values, n in zip(apart, size, strict=True)]
+            row = np.repeat(np.arange(len(kept)), [len(values) for values in kept])
+            place = np.concatenate([np.arange(len(values)) for values in kept]) if kept else row
+            after = np.array([len(values) for values in apart], np.int64)[row] - place
+            shingle = np.concatenate(kept).view(np.int64) if kept else row
+            columns = [column.take(pa.array(row)) for column in batch.columns[:5]]
+            columns += [pa.array(values.astype(np.int64)) for values in (shingle, place, after)]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:5], "shingle", "place", "after"])
+
+    parts = F.sort_array(F.collect_list(F.struct("fragment", "part")))["part"]
+    # A document that occurs twice has its fragments twice.
+    whole = fragments.dropDuplicates(["class", "fragment"]).groupBy("class").agg(parts.alias("parts"))
+    leaders = whole.select(F.col("class").alias("leader"), F.col("parts").alias("leader_parts"))
+    both = spokes.join(whole, "class").join(leaders, "leader")
+    both = both.select("leader", "class", "size", "lone", "label", "parts", "leader_parts")
+    fields = "leader long, class long, size long, lone long, label long, shingle long, place long, after long"
+    return both.mapInArrow(run, fields)
+
+
 def _comparable(pairs: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs whose set sizes and lone shingles allow the similarity."""
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
@@ -240,17 +277,21 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", percent: in
     label = F.coalesce("component", "class")
     labelled = members.join(found, members["class"] == found["vertex"], "left").withColumn("label", label)
     mixed_shingles = labelled.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-    open_shingles = mixed_shingles.where("least < most").select("shingle")
-    rest = labelled.join(open_shingles, "shingle").select("shingle", "class", "size", "lone", "label")
+    open_shingles = mixed_shingles.where("least < most").join(leaders, "shingle")
+    spokes = labelled.join(open_shingles, "shingle").withColumn("leader", F.col("leader.class"))
+    spokes = spokes.where("class <> leader").select("leader", "class", "size", "lone", "label").distinct()
+    apart = _differences(spokes, fragments).checkpoint()
     one, other = (
-        rest.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("class", "size", "lone", "label")))
+        apart.withColumnsRenamed({c: f"{c}_{side}" for c in ("class", "size", "lone", "label", "place", "after")})
         for side in ("a", "b")
     )
+    # The differences before the first common one are not shared, nor is the surplus of the longer
+    # rest. So one of the two places lies within an eighth of the size; a pair with two is taken once.
     allowed = (
-        "label_a < label_b and 5 * least(size_a, size_b) >= 4 * greatest(size_a, size_b)"
-        " and 4 * (lone_a + lone_b) <= least(size_a, size_b)"
+        "label_a <> label_b and (class_a < class_b or 8 * place_b > size_b)"
+        " and 4 * (place_a + place_b + abs(after_a - after_b)) <= least(size_a, size_b)"
     )
-    across = one.join(other, ["shingle"]).where(allowed)
+    across = one.where("8 * place_a <= size_a").join(other, ["leader", "shingle"]).where(allowed)
     across = across.withColumnsRenamed({"class_a": "a", "class_b": "b"})
     more = similar_pairs(_comparable(across, percent), fragments, percent)
     found = connected_components(links.union(more))
