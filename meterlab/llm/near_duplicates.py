@@ -65,7 +65,26 @@ def set_classes(hashes: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.nd
     return size, mixed(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
-def _shared_prefixes(texts: DataFrame, order: np.ndarray, percent: int) -> DataFrame:
+def _shared(packed: DataFrame, percent: int) -> DataFrame:
+    """Those postings whose shingle another class of comparable size has as well."""
+
+    def resolve(table: pa.Table) -> pa.Table:
+        shingles, places, classes, sizes = gather(table, short=True)
+        place = np.lexsort((classes, sizes, shingles))
+        shingles, classes, sizes, places = shingles[place], classes[place], sizes[place], places[place]
+        same = shingles[1:] == shingles[:-1]
+        new = np.append(True, ~same | (classes[1:] != classes[:-1]))[: len(classes)]
+        shingles, classes, sizes, places = shingles[new], classes[new], sizes[new], places[new]
+        beside = (shingles[1:] == shingles[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
+        shared = np.append(beside, False) | np.append(False, beside) if len(shingles) else new[:0]
+        bucket = int(table["bucket"][0].as_py()) << 32
+        columns = {"shingle": shingles + np.int64(bucket), "class": classes, "size": sizes, "place": places}
+        return pa.table({name: values[shared] for name, values in columns.items()})
+
+    return packed.groupBy("bucket").applyInArrow(resolve, "shingle long, class long, size long, place int")
+
+
+def _shared_prefixes(texts: DataFrame, order: np.ndarray, percent: int, buckets: int) -> DataFrame:
     """Class, size and lone shingles of the sets that share a shingle of their first fifth.
 
     Sets that are similar at 80 per cent have, together, at most a quarter of the smaller one's
@@ -89,23 +108,7 @@ def _shared_prefixes(texts: DataFrame, order: np.ndarray, percent: int) -> DataF
                 early &= once[text]
                 yield from scatter(shingles[early], place[early], text[early], classes, size, buckets, short=True)
 
-    def resolve(table: pa.Table) -> pa.Table:
-        shingles, places, classes, sizes = gather(table, short=True)
-        place = np.lexsort((classes, sizes, shingles))
-        shingles, classes, sizes, places = shingles[place], classes[place], sizes[place], places[place]
-        same = shingles[1:] == shingles[:-1]
-        new = np.append(True, ~same | (classes[1:] != classes[:-1]))[: len(classes)]
-        shingles, classes, sizes, places = shingles[new], classes[new], sizes[new], places[new]
-        beside = (shingles[1:] == shingles[:-1]) & (100 * sizes[:-1] >= percent * sizes[1:])
-        shared = np.append(beside, False) | np.append(False, beside) if len(shingles) else new[:0]
-        bucket = int(table["bucket"][0].as_py()) << 32
-        columns = {"shingle": shingles + np.int64(bucket), "class": classes, "size": sizes, "place": places}
-        return pa.table({name: values[shared] for name, values in columns.items()})
-
-    buckets = bucket_count(texts)
-    packed = texts.select("text").mapInArrow(prefixes, FIELDS)
-    fields = "shingle long, class long, size long, place int"
-    shared = packed.groupBy("bucket").applyInArrow(resolve, fields).checkpoint()
+    shared = _shared(texts.select("text").mapInArrow(prefixes, FIELDS), percent).checkpoint()
     lone = F.ceil(F.col("size") / 5) - F.count_if(F.expr("5 * place < size"))
     sets = shared.groupBy("class", "size").agg(F.count("*").alias("shared"), lone.alias("lone"))
     able = sets.where("5 * shared >= size and 4 * lone <= size").select("class", "lone")
@@ -175,39 +178,37 @@ def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataF
     return summed.where(100 * F.col("shared") >= percent * union).select("a", "b")
 
 
-def _differences(spokes: DataFrame, fragments: DataFrame) -> DataFrame:
-    """Shingles that a class or its leader has alone, in global order, with their places.
+def _shared_differences(spokes: DataFrame, fragments: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """Differences from a leader that another class of comparable size has from the same leader.
 
-    ``spokes`` has the columns leader, class, size, lone and label. Similar sets differ in at most a
-    quarter of the smaller one's size, so their first common difference stands within a quarter of
-    either size, and the rest is left out.
+    ``spokes`` has the columns leader, class and size. A difference is a shingle that only one of
+    the two has; its number stands for the leader as well. Similar sets differ in at most a quarter
+    of the smaller one's size, so in global order their first common difference stands within a
+    quarter of either size, and the rest is left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ones, others = (batch.column(i).to_pylist() for i in (5, 6))
-            size = np.asarray(batch.column(2))
-            apart = [
-                np.setxor1d(np.frombuffer(b"".join(x), np.uint64), np.frombuffer(b"".join(y), np.uint64), assume_unique=True)
-                for x, y in zip(ones, others, strict=True)
-            ]
-            kept = [values[: n // 4 + 1] for values, n in zip(apart, size, strict=True)]
-            row = np.repeat(np.arange(len(kept)), [len(values) for values in kept])
-            place = np.concatenate([np.arange(len(values)) for values in kept]) if kept else row
-            after = np.array([len(values) for values in apart], np.int64)[row] - place
-            shingle = np.concatenate(kept).view(np.int64) if kept else row
-            columns = [column.take(pa.array(row)) for column in batch.columns[:5]]
-            columns += [pa.array(values.astype(np.int64)) for values in (shingle, place, after)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:5], "shingle", "place", "after"])
-
-    parts = F.sort_array(F.collect_list(F.struct("fragment", "part")))["part"]
+            leader, classes, size = (np.asarray(batch.column(i)) for i in range(3))
+            ones, others = (batch.column(i).to_pylist() for i in (3, 4))
+            apart = [np.empty(0, np.uint64)]
+            for x, y, n in zip(ones, others, size, strict=True):
+                sets = (np.frombuffer(b"".join(parts), np.uint64) for parts in (x, y))
+                apart.append(np.setxor1d(*sets, assume_unique=True)[: n // 4 + 1])
+            count = np.array([len(values) for values in apart[1:]], np.int64)
+            row = np.repeat(np.arange(len(count)), count)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            keys = mixed(np.concatenate(apart) ^ mixed(leader.view(np.uint64))[row])
+            if len(row):
+                yield from scatter(keys, place, row, classes, size, buckets, short=True)
+
     # A document that occurs twice has its fragments twice.
-    whole = fragments.dropDuplicates(["class", "fragment"]).groupBy("class").agg(parts.alias("parts"))
+    parts = F.sort_array(F.collect_set(F.struct("fragment", "part")))["part"]
+    whole = fragments.groupBy("class").agg(parts.alias("parts"))
     leaders = whole.select(F.col("class").alias("leader"), F.col("parts").alias("leader_parts"))
     both = spokes.join(whole, "class").join(leaders, "leader")
-    both = both.select("leader", "class", "size", "lone", "label", "parts", "leader_parts")
-    fields = "leader long, class long, size long, lone long, label long, shingle long, place long, after long"
-    return both.mapInArrow(run, fields)
+    packed = both.select("leader", "class", "size", "parts", "leader_parts").mapInArrow(run, FIELDS)
+    return _shared(packed, percent)
 
 
 def _comparable(pairs: DataFrame, percent: int) -> DataFrame:
@@ -262,7 +263,8 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", percent: in
     order = _slot_order(slots.groupBy("slot").agg(F.sum("n").alias("n")))
     sets = described.where("slots is null").select("doc", "class", "size")
 
-    members = _shared_prefixes(texts, order, percent).checkpoint()
+    buckets = bucket_count(texts)
+    members = _shared_prefixes(texts, order, percent, buckets).checkpoint()
     leaders = members.groupBy("shingle").agg(F.min(F.struct("lone", "class", "size")).alias("leader"))
     stars = members.join(leaders, "shingle").select(
         F.col("class").alias("a"), F.col("leader.class").alias("b"),
@@ -279,19 +281,22 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", percent: in
     mixed_shingles = labelled.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most"))
     open_shingles = mixed_shingles.where("least < most").join(leaders, "shingle")
     spokes = labelled.join(open_shingles, "shingle").withColumn("leader", F.col("leader.class"))
-    spokes = spokes.where("class <> leader").select("leader", "class", "size", "lone", "label").distinct()
-    apart = _differences(spokes, fragments).checkpoint()
+    spokes = spokes.where("class <> leader").select("leader", "class", "size").distinct()
+    labels = labelled.select("class", "lone", "label").distinct()
+    apart = _shared_differences(spokes, fragments, percent, buckets).join(labels, "class").checkpoint()
+    split = apart.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    apart = apart.join(split.where("least < most").select("shingle"), "shingle")
     one, other = (
-        apart.withColumnsRenamed({c: f"{c}_{side}" for c in ("class", "size", "lone", "label", "place", "after")})
+        apart.withColumnsRenamed({c: f"{c}_{side}" for c in ("class", "size", "lone", "label", "place")})
         for side in ("a", "b")
     )
-    # The differences before the first common one are not shared, nor is the surplus of the longer
-    # rest. So one of the two places lies within an eighth of the size; a pair with two is taken once.
+    # The differences before the first common one are not shared. So one of the two places lies
+    # within an eighth of the size; a pair with two such places is taken once.
     allowed = (
         "label_a <> label_b and (class_a < class_b or 8 * place_b > size_b)"
-        " and 4 * (place_a + place_b + abs(after_a - after_b)) <= least(size_a, size_b)"
+        " and 4 * (place_a + place_b) <= least(size_a, size_b)"
     )
-    across = one.where("8 * place_a <= size_a").join(other, ["leader", "shingle"]).where(allowed)
+    across = one.where("8 * place_a <= size_a").join(other, "shingle").where(allowed)
     across = across.withColumnsRenamed({"class_a": "a", "class_b": "b"})
     more = similar_pairs(_comparable(across, percent), fragments, percent)
     found = connected_components(links.union(more))
