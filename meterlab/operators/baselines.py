@@ -37,9 +37,10 @@ def ffill_forecast(split: DataFrame, keys: Sequence[str] = ("meter_id",)) -> Dat
     """Model 'baseline_ffill_lag1': predict each split row by the last known earlier target.
 
     The search runs over all earlier rows of the meter, including rows in neither split and
-    across the train/test boundary, so ``split`` must still hold those rows.
+    across the train/test boundary, so ``split`` must still hold those rows
+    unless it has the column ``last_known`` already.
     """
-    filled = last_known_target(split, keys)
+    filled = split if "last_known" in split.columns else last_known_target(split, keys)
     return filled.where(
         F.col("subset").isNotNull() & F.col("last_known").isNotNull()
     ).select(

@@ -60,6 +60,18 @@ def collapse_copies(parsed: DataFrame) -> DataFrame:
     )
 
 
+def apply_corrections(readings: DataFrame) -> DataFrame:
+    """The reading received last for each meter and minute (ties: largest ``record_id``), whole.
+
+    A measure that the correction lacks stays NULL. ``n_records`` counts the readings of the minute.
+    """
+    payload = F.struct("record_id", *MEASURE_COLUMNS, "received_at")
+    last = readings.groupBy("meter_id", "ts").agg(
+        F.max_by(payload, F.struct("received_at", "record_id")).alias("r"), F.count(F.lit(1)).alias("n_records")
+    )
+    return last.select("meter_id", "ts", "r.*", "n_records")
+
+
 def quarantine_readings(raw: DataFrame) -> DataFrame:
     """Raw rows (repeats included) whose timestamp is invalid, all raw columns plus ``reason``."""
     parsed = parse_readings(raw).where(F.col("ts").isNull())

@@ -2,8 +2,8 @@
 
 ``Chain`` knows how to derive each stage from the landed tables of one input folder and stores
 every stage it builds under the session's checkpoint folder, so later reports read the stored
-table (lineage cut, nothing recomputed from raw after an executor loss) and each stage is built
-once per session:
+table (lineage cut, nothing recomputed from raw after an executor loss). Reports share a stage until
+a job rebuilds it or one that it derives from:
 
     meter_readings -> readings (+ quarantine) -> hourly -> features -> split (+ baselines)
     forecast_batches -> batch report -> prediction store
@@ -15,6 +15,7 @@ Stored tables are partitioned by month where a month is the natural unit of late
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,12 +32,16 @@ from meterlab.operators.rollup import hourly_rollup
 from meterlab.operators.splits import with_split
 from meterlab.plans.prediction_store import PredictionStore
 from meterlab.plans.workspace import checkpoint_root, warehouse_for
-from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, PREDICTION_COLUMNS, READINGS_COLUMNS
+from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, MEASURE_COLUMNS, PREDICTION_COLUMNS, READINGS_COLUMNS
 from meterlab.sources.tables import read_table, spread
+from meterlab.sources.text import export_lines
 
 _CHAINS: dict[tuple[str, str], "Chain"] = {}
 _CHAINS_LOCK = threading.Lock()
 
+#: Stages in the order in which they derive from each other.
+DERIVED = ("readings", "ingest_report", "hourly", "features", "split", "residuals", "thresholds", "alerts", "incidents")
+
 
 class Chain:
     """Stored stages derived from the landed tables in ``root``."""
@@ -47,6 +52,7 @@ class Chain:
         self.warehouse = (warehouse or warehouse_for(spark, self.root)).rstrip("/")
         self._built: set[str] = set()
         self._schemas: dict[str, object] = {}
+        self._paths: dict[str, str] = {}
         # Reports may run from several threads of one application; a stage is built once.
         self._lock = threading.RLock()
 
@@ -84,7 +90,10 @@ class Chain:
             writer = df.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name))
+            # A table that is built again gets a new folder: earlier results may still be read.
+            path = self.path(name) if name not in self._paths else f"{self.path(name)}-{uuid.uuid4().hex[:12]}"
+            writer.parquet(path)
+            self._paths[name] = path
             self._schemas[name] = df.schema
             self._built.add(name)
         return self._stored(name)
@@ -92,7 +101,13 @@ class Chain:
     def _stored(self, name: str) -> DataFrame:
         """A stage built in this session, read back with the plan's schema (not inference,
         so an empty stage with no files still reads as empty)."""
-        return self.spark.read.schema(self._schemas[name]).parquet(self.path(name))
+        return self.spark.read.schema(self._schemas[name]).parquet(self._paths[name])
+
+    def outdate(self, name: str) -> "Chain":
+        """Have a stage, and those that derive from it, built anew from the current input."""
+        with self._lock:
+            self._built.difference_update(DERIVED[DERIVED.index(name):])
+        return self
 
     # -- ingest ----------------------------------------------------------------------------
     def readings(self) -> DataFrame:
@@ -133,6 +148,29 @@ class Chain:
         self.readings()
         return self._stored("ingest_report")
 
+    def current_readings(self) -> DataFrame:
+        """One reading per meter and minute, stored beside the readings."""
+        with self._lock:
+            self._built.discard("current_readings")
+            return self._stage("current_readings", lambda: I.apply_corrections(self.readings()))
+
+    def text_readings(self) -> DataFrame:
+        """Readings of the exported text files; the table is replaced by every call."""
+        with self._lock:
+            self._built.difference_update(("text_readings", "text_report"))
+            read, written = Observation("text_read"), Observation("text_written")
+            lines = I.parse_readings(export_lines(self.raw("reading_exports"))).observe(
+                read, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("ts").isNull()).alias("bad_ts")
+            )
+            rows = lines.where(F.col("ts").isNotNull()).select("export_id", "meter_id", "ts", *MEASURE_COLUMNS)
+            table = self._stage(
+                "text_readings", lambda: rows.observe(written, F.count(F.lit(1)).alias("rows_written"))
+            )
+            report = [(read.get["lines_read"], read.get["bad_ts"], written.get["rows_written"])]
+            fields = "lines_read long, bad_ts long, rows_written long"
+            self._stage("text_report", lambda: self.spark.createDataFrame(report, fields))
+        return table
+
     def quarantine(self) -> DataFrame:
         """Raw rows with invalid timestamps and their reason."""
         return self._stage(

@@ -82,7 +82,17 @@ def feature_drift(spark: SparkSession, root: str) -> DataFrame:
 # -- ingest ------------------------------------------------------------------------------------
 def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings table: one row per record with a valid timestamp (written, read back)."""
-    return Chain.of(spark, root).readings()
+    return Chain.of(spark, root).outdate("readings").readings()
+
+
+def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The current reading of every meter and minute, so that corrected minutes count once."""
+    return Chain.of(spark, root).current_readings()
+
+
+def ingest_readings_text(spark: SparkSession, root: str) -> DataFrame:
+    """Typed readings of the exported text files, cleaned by the rules of the landed table."""
+    return Chain.of(spark, root).text_readings()
 
 
 def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +295,7 @@ def late_arrivals(spark, root):
 # -- hourly, features, splits ------------------------------------------------------------------
 def build_hourly(spark, root):
     """The stored hourly table (replaced as a whole)."""
-    return Chain.of(spark, root).hourly().select(*HOURLY_COLUMNS)
+    return Chain.of(spark, root).outdate("hourly").hourly().select(*HOURLY_COLUMNS)
 
 
 def hourly_coverage_summary(spark, root):
@@ -300,7 +310,7 @@ def fleet_hourly_load(spark, root):
 
 def build_features(spark, root):
     """The stored leakage-safe feature table (replaced as a whole)."""
-    return Chain.of(spark, root).features()
+    return Chain.of(spark, root).outdate("features").features()
 
 
 def split_train_test(spark, root):

@@ -37,5 +37,6 @@ def full_refresh(spark: SparkSession, root: str, warehouse: str | None = None) -
     audit = I.ingest_audit(chain.raw("meter_readings"), chain.raw("landed_files"))
     counts.append(("files_with_count_mismatch",
                    audit.where(F.col("count_matches") == 0).count()))
-    counts.append(("alert_meters", A.alert_summary(chain.alerts()).count()))
+    report = chain.stage("alert_report", lambda: A.alert_summary(chain.alerts()))
+    counts.append(("alert_report", report.count()))
     return spark.createDataFrame(counts, "stage string, n_rows long")
