@@ -37,11 +37,16 @@ FORECAST_BATCHES = _struct(
     ("hour", _TS), ("pred_value", _D),
 )
 
+READING_EXPORTS = _struct(
+    ("export_id", _L), ("meter_id", _L), ("file_name", _S), ("exported_at", _TS), ("content", _S),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "meter_readings": METER_READINGS,
     "meters": METERS,
     "landed_files": LANDED_FILES,
     "forecast_batches": FORECAST_BATCHES,
+    "reading_exports": READING_EXPORTS,
 }
 
 # Raw measure text column -> typed reading column.
