@@ -213,11 +213,12 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", width: float = 4.0
     """
     docs = docs.select(F.col(id_column), "text", F.coalesce("lang", F.lit("")).alias("lang"))
     models = train_models(count_trigrams(docs)).checkpoint()
-    langs = [row["lang"] for row in models.select("lang").toLocalIterator()]
+    langs = [row["lang"] for row in docs.select("lang").distinct().toLocalIterator()]
+    untrained = np.zeros(0, np.uint32), np.zeros(0, np.float32), 0.0  # all texts of the language are empty
     scored = None
     for begin in range(0, max(1, len(langs)), MODELS_PER_PASS):
         group = langs[begin : begin + MODELS_PER_PASS]
-        loaded = {
+        loaded = dict.fromkeys(group, untrained) | {
             row["lang"]: (np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["log2"], np.float32), row["other"])
             for row in models.where(F.col("lang").isin(group)).toLocalIterator()
         }
