@@ -1,15 +1,17 @@
 """Personal data: patterns, and terms that give the people behind them away.
 
-Addresses and numbers are found by pattern; each distinct one is a protected entity. A term beside
-an entity may reveal it as well. How strongly it does is measured over the corpus: the pointwise
-mutual information of term and entity, as a share of the entity's own information content. Terms
-above the disclosure threshold are removed too, in the texts that hold the entity.
+Addresses and numbers are found by pattern; each distinct one is a protected entity. A term in the
+same text may reveal it as well. How strongly it does is measured over the corpus: the pointwise
+mutual information of term and entity, as a share of the entity's own information content. Texts,
+entities and terms are all counted in distinct texts. Terms above the disclosure threshold are
+removed too, wherever they stand in a text that holds the entity.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 from hashlib import blake2b
 
 import numpy as np
@@ -18,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.llm.batches import add_text_columns
-from meterlab.llm.words import split_words, text_slices
+from meterlab.llm.words import Words, mixed, span_hashes, split_words, text_slices, window_hashes
 
 KINDS = ["email", "ip", "card", "phone"]
-#: Words on either side of an entity that are weighed as terms.
-NEAR_WORDS = 3
-#: Bits of the filter that limits counting to terms seen beside entities; a collision only costs time.
+#: Bits of the filters that limit counting to possible terms and copies; a collision only costs time.
 FILTER_BITS = 20
+#: Hash functions by which near copies are recognised: copies that share half of their word triples
+#: are missed once in 2^16.
+SKETCHES = 16
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -32,8 +35,11 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_TRAILING = ".,;:!?"
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_SPANS = "array<struct<kind:string,start:int,end:int>>"
+#: Stands for each character of an entity, so that no part of it counts as a term.
+_BLANK = "\0"
+_MIX = np.random.default_rng(7).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
+_IN_TERM = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -72,95 +78,129 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _terms_beside(text: str, start: int, end: int) -> list[tuple[int, int]]:
-    """Spans of the alphabetic words among the nearest ones before and after a span."""
-    before = list(_WORD.finditer(text, max(0, start - 200), start))[-NEAR_WORDS:]
-    after = [m for m, _ in zip(_WORD.finditer(text, end, end + 200), range(NEAR_WORDS), strict=False)]
-    spans = [(m.start(), m.end() - (text[m.end() - 1] in _TRAILING)) for m in before + after]
-    return [(a, b) for a, b in spans if b - a > 3 and text[a:b].isalpha()]
-
-
 def _digest(value: str) -> int:
     return int.from_bytes(blake2b(value.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word without one closing mark, and the text it stands in."""
+def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """Words without the marks around them, and a hash of each; words with an entity are left out."""
     words = split_words(texts)
-    closing = np.isin(words.data[words.end - 1], list(_TRAILING.encode()))
-    return words.hashes(trim=closing).view(np.int64), words.text
-
-
-_SPANS = "array<struct<kind:string,start:int,end:int>>"
-_NEAR = "array<struct<entity:bigint,place:bigint,term:bigint,start:int,end:int>>"
+    inner = np.flatnonzero(_IN_TERM[words.data])
+    begun, ended = np.searchsorted(inner, words.start), np.searchsorted(inner, words.end)
+    blanks = np.concatenate([[0], np.cumsum(words.data == 0)])
+    used = (begun < ended) & (blanks[words.start] == blanks[words.end])
+    text = words.text[used]
+    words = replace(
+        words, start=inner[begun[used]], end=inner[ended[used] - 1] + 1, text=text,
+        first=np.searchsorted(text, np.arange(len(texts) + 1)),
+    )
+    return words, words.hashes().view(np.int64)
 
 
 def find_entities(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``spans`` of personal data and ``near``, the terms beside each entity, as hashes."""
+    """Add ``spans`` of personal data, and for texts with any their ``entities`` and ``rest``.
+
+    ``rest`` is the text with its entities blanked out, each character by one.
+    """
 
     def compute(texts: pa.Array) -> list[list]:
-        all_spans, all_near, terms = [], [], []
+        all_spans, entities, rests = [], [], []
         for value in texts.to_pylist():
-            value = value or ""
-            spans, near = find_spans(value), []
-            for _, start, end in spans:
-                beside = _terms_beside(value, start, end)
-                words = [value[a:b] for a, b in beside]
-                entity, place = _digest(value[start:end]), _digest(" ".join(words))
-                near += [{"entity": entity, "place": place, "start": a, "end": b} for a, b in beside]
-                terms += words
+            spans = find_spans(value or "")
             all_spans.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
-            all_near.append(near)
-        hashes = iter(_term_hashes(pa.array(terms, pa.string()))[0].tolist())
-        for near in all_near:
-            for term in near:
-                term["term"] = next(hashes)
-        return [all_spans, all_near]
+            entities.append(list({_digest(value[a:b]) for _, a, b in spans}))
+            parts, done = [], 0
+            for _, a, b in sorted(spans, key=lambda span: span[1:]):
+                parts += [value[done:a], _BLANK * (b - max(a, done))]
+                done = max(done, b)
+            rests.append("".join([*parts, value[done:]]) if spans else None)
+        return [all_spans, entities, rests]
 
-    return add_text_columns(docs, text, f"spans {_SPANS}, near {_NEAR}", compute)
+    return add_text_columns(docs, text, f"spans {_SPANS}, entities array<bigint>, rest string", compute)
 
 
-def count_texts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``texts``: in how many texts each of the ``terms`` (hashes in column term) occurs.
+def _slots(hashes: DataFrame, column: str) -> np.ndarray:
+    """A table of 2^20 bits, of the same size for any corpus, with the bits of all ``hashes`` set."""
+    mask = (1 << FILTER_BITS) - 1
+    table = np.zeros(mask + 1, bool)
+    slots = hashes.select(F.col(column).bitwiseAND(mask).alias("slot")).distinct()
+    table[[row["slot"] for row in slots.toLocalIterator()]] = True
+    return table
+
 
-    A table of 2^20 bits, of the same size for any corpus, tells which words are worth counting.
+def count_texts(docs: DataFrame, copied: DataFrame, terms: DataFrame) -> DataFrame:
+    """``texts``: in how many distinct texts each of the ``terms`` (hashes in column term) occurs.
+
+    ``copied`` holds the hashes of repeated texts (column copy). All other texts are summed up where
+    they are read; only the terms of possible copies are kept apart by text.
     """
     mask = (1 << FILTER_BITS) - 1
-    slots = terms.select(F.col("term").bitwiseAND(mask).alias("slot")).distinct()
-    wanted = np.zeros(mask + 1, bool)
-    wanted[[row["slot"] for row in slots.toLocalIterator()]] = True
+    wanted, repeated = _slots(terms, "term"), _slots(copied, "copy")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch.column(0)):
-                hashes, text = _term_hashes(texts)
+            for begin, texts in text_slices(batch.column(0)):
+                words, hashes = _terms(texts)
                 seen = wanted[hashes & mask]
-                pairs = pa.table({"term": hashes[seen], "text": text[seen]})
-                once = pairs.group_by(["term", "text"]).aggregate([])
-                counts = once.group_by("term").aggregate([([], "count_all")])
-                yield from counts.select(["term", "count_all"]).to_batches()
-
-    counted = docs.select("text").mapInArrow(run, "term long, count_all long")
-    return terms.select("term").distinct().join(counted, "term").groupBy("term").agg(
-        F.sum("count_all").alias("texts")
-    )
+                copies = np.asarray(batch.column(1).slice(begin, len(texts)))[words.text[seen]]
+                pairs = pa.table({"term": hashes[seen], "text": words.text[seen], "copy": copies})
+                once = pairs.group_by(["term", "text", "copy"]).aggregate([])
+                copy = pa.array(np.asarray(once["copy"]), mask=~repeated[np.asarray(once["copy"]) & mask])
+                once = pa.table({"term": once["term"], "copy": copy})
+                counts = once.group_by(["term", "copy"]).aggregate([([], "count_all")])
+                yield from counts.select(["term", "copy", "count_all"]).to_batches()
+
+    counted = docs.select("text", "copy").mapInArrow(run, "term long, copy long, n long")
+    counted = terms.select("term").distinct().join(counted, "term").groupBy("term", "copy").agg(F.sum("n").alias("n"))
+    return counted.groupBy("term").agg(F.sum(F.when(F.col("copy").isNull(), F.col("n")).otherwise(1)).alias("texts"))
+
+
+def _sketched(texts: DataFrame) -> DataFrame:
+    """Add ``terms``, the distinct terms of each text, and ``sketch``, the least hashes of its word triples."""
+
+    def compute(rests: pa.Array) -> list[list]:
+        words, hashes = _terms(rests)
+        start, triples = window_hashes(words, hashes.view(np.uint64), 3)
+        cuts = np.searchsorted(words.text[start], np.arange(len(rests) + 1))
+        terms, sketches = [], []
+        for i in range(len(rests)):
+            own = hashes[words.first[i] : words.first[i + 1]]
+            parts = triples[cuts[i] : cuts[i + 1]]
+            parts = parts if len(parts) else span_hashes(own.view(np.uint64), np.array([0]), np.array([len(own)]))
+            terms.append(np.unique(own).tolist())
+            sketches.append([int(mixed(parts ^ mix).min().view(np.int64)) for mix in _MIX])
+        return [terms, sketches]
+
+    return add_text_columns(texts, "rest", "terms array<bigint>, sketch array<bigint>", compute)
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float, evidence: int) -> DataFrame:
     """Pairs of entity and term whose disclosure reaches the threshold.
 
     Disclosure is log(N n(e,t) / n(e) n(t)) / log(N / n(e)): 1 if the term occurs with the entity
-    only, 0 if it says nothing about it. A pair needs ``evidence`` different surroundings, so that
-    copies of one passage count once.
+    only, 0 if it says nothing about it. A pair needs ``evidence`` texts that are not near copies of
+    each other, for the words of one passage go with its entities in all its copies.
     """
-    near = found.select(F.explode("near").alias("near")).select("near.*")
-    together = near.select("entity", "place", "term").distinct().groupBy("entity", "term").count()
-    together = together.where(F.col("count") >= evidence)
-    alone = near.select("entity", "place").distinct().groupBy("entity").agg(F.count("*").alias("places"))
-    texts = docs.select(F.count("*").alias("total"))
-    measured = together.join(alone, "entity").join(count_texts(docs, together), "term").join(texts)
-    mutual = F.log(F.col("total") * F.col("count") / (F.col("places") * F.col("texts")))
-    own = F.log(F.greatest(F.col("total") / F.col("places"), F.lit(2.0)))
+    copies = docs.groupBy("copy").count()
+    distinct = found.where(F.size("entities") > 0).dropDuplicates(["copy"])
+    holding = distinct.select("copy", F.explode("entities").alias("entity"))
+    often = holding.groupBy("entity").agg(F.count("*").alias("holders")).where(F.col("holders") >= evidence)
+    holding = holding.join(often, "entity").checkpoint()
+    texts = _sketched(distinct.join(holding.select("copy").distinct(), "copy", "left_semi").select("copy", "rest"))
+    texts = texts.drop("rest").checkpoint()
+    sketches = texts.select("copy", F.posexplode("sketch").alias("place", "least"))
+    leaders = sketches.groupBy("place", "least").agg(F.min("copy").alias("leader"))
+    family = sketches.join(leaders, ["place", "least"]).groupBy("copy").agg(F.min("leader").alias("family"))
+    pairs = holding.join(family, "copy").join(texts, "copy")
+    pairs = pairs.select("entity", "holders", "family", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("entity", "term", "holders", "family").count().groupBy("entity", "term", "holders")
+    pairs = pairs.agg(F.sum("count").alias("both"), F.count("*").alias("families"))
+    pairs = pairs.where(F.col("families") >= evidence).checkpoint()
+    total = copies.select(F.count("*").alias("total"))
+    counted = count_texts(docs, copies.where("count > 1"), pairs)
+    measured = pairs.join(counted, "term").join(total)
+    mutual = F.log(F.col("total") * F.col("both") / (F.col("holders") * F.col("texts")))
+    own = F.log(F.greatest(F.col("total") / F.col("holders"), F.lit(2.0)))
     return measured.where(mutual / own >= threshold).select("entity", "term")
 
 
@@ -172,16 +212,29 @@ def find_personal_data(
     ``row`` identifies a row by its id and text; equal rows get equal results. A null or empty
     text has no spans.
     """
-    docs = docs.select(F.col(id_column), "text")
+    docs = docs.select(F.col(id_column), "text", F.xxhash64("text").alias("copy"))
     keyed = docs.withColumn("row", F.xxhash64(id_column, "text"))
     found = find_entities(keyed).drop("text").checkpoint()
-    near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    revealed = near.join(disclosing_terms(docs, found, threshold, evidence), ["entity", "term"])
-    terms = revealed.groupBy("row").agg(
-        F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end")).alias("terms")
-    )
-    none = F.array().cast(_SPANS)
-    return found.drop("near").join(terms, "row", "left").withColumn("terms", F.coalesce("terms", none))
+    held = found.select("copy", F.explode("entities").alias("entity")).distinct()
+    revealed = held.join(disclosing_terms(docs, found, threshold, evidence), "entity")
+    revealed = revealed.groupBy("copy").agg(F.collect_set("term").alias("revealed"))
+    holding = found.where(F.size("entities") > 0).select("copy", "row").distinct()
+    revealed = holding.join(revealed, "copy").drop("copy")  # by row, so that copies are spread
+
+    def locate(rests: pa.Array, revealed: pa.Array) -> list[list]:
+        words, hashes = _terms(rests)
+        characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+        spans = []
+        for i, terms in enumerate(revealed.to_pylist()):
+            own = slice(words.first[i], words.first[i + 1])
+            hit = np.isin(hashes[own], np.array(terms or [], np.int64))
+            begin = characters[words.offsets[i]]
+            start, end = (characters[edge[own][hit]] - begin for edge in (words.start, words.end))
+            spans.append([{"kind": "term", "start": a, "end": b} for a, b in zip(start.tolist(), end.tolist(), strict=True)])
+        return [spans]
+
+    located = add_text_columns(found.join(revealed, "row", "left"), "rest", f"terms {_SPANS}", locate, "revealed")
+    return located.select(id_column, "row", "spans", "terms")
 
 
 def remove_personal_data(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
