@@ -1,9 +1,10 @@
-"""Main text of web pages by markup and by differencing pages with neighbouring URLs.
+"""Main text of web pages by differencing pages with neighbouring URLs, checked against markup.
 
-Each page is cut into blocks of text. Markup that names its purpose settles most blocks: an article
-is kept, menus, footers, adverts and the like are not. The rest is decided by comparison: pages of
-one host are paired in the order of their URL paths, the undecided lines of a pair are aligned by
-their longest common subsequence, and lines that both pages share are deleted as boilerplate.
+Each page is cut into blocks of text; menus, footers, adverts and the like are left out by their
+markup. All other lines are compared: the pages of a host stand in the order of their URL paths, each
+is aligned with the nearest page of other content by their longest common subsequence, and lines that
+both share are deleted as boilerplate. Lines that markup names as the article go only if they are the
+smaller part of it; pages that share most of their articles are versions of one text.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-#: Pages of a host that are put in order together; a host with more is split by path hash.
-PAGES_PER_GROUP = 2000
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Elements without text of their own, with all they hold.
 _HIDDEN = "script|style|noscript|template|svg|iframe|object|textarea|title"
@@ -89,6 +91,9 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
     """Indices of the lines of ``own`` in a longest common subsequence with ``other``."""
+    both = set(own) & set(other)
+    places = [i for i, line in enumerate(own) if line in both]
+    own, other = [own[i] for i in places], [line for line in other if line in both]
     lengths = [[0] * (len(other) + 1) for _ in range(len(own) + 1)]
     for i in range(len(own) - 1, -1, -1):
         for j in range(len(other) - 1, -1, -1):
@@ -98,7 +103,7 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     shared = set()
     while i < len(own) and j < len(other):
         if own[i] == other[j]:
-            shared.add(i)
+            shared.add(places[i])
             i, j = i + 1, j + 1
         elif lengths[i + 1][j] >= lengths[i][j + 1]:
             i += 1
@@ -107,8 +112,17 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return shared
 
 
+def main_text(lines: list[str], article: list[bool], other: list[str] | None) -> str:
+    """The lines of a page without those that it shares with another page."""
+    cut = shared_lines(lines, other or [])
+    inside = {i for i, kept in enumerate(article) if kept}
+    if 2 * sum(len(lines[i]) for i in cut & inside) >= sum(len(lines[i]) for i in inside):
+        cut -= inside
+    return "\n".join(line for i, line in enumerate(lines) if i not in cut)
+
+
 def _split_pages(pages: DataFrame) -> DataFrame:
-    """Lines of each page, and those among them that markup leaves undecided."""
+    """Lines of each page, and whether markup names them as the article."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,21 +130,75 @@ def _split_pages(pages: DataFrame) -> DataFrame:
                 rows = batch.slice(begin, 500)
                 found = [page_blocks(page or "") for page in rows.column(2).to_pylist()]
                 lines = pa.array([[line for line, _ in blocks] for blocks in found], pa.list_(pa.string()))
-                places = [[i for i, (_, kept) in enumerate(blocks) if not kept] for blocks in found]
-                undecided = [[blocks[i][0] for i in p] for blocks, p in zip(found, places, strict=True)]
+                article = pa.array([[kept for _, kept in blocks] for blocks in found], pa.list_(pa.bool_()))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        *rows.columns[:2],
-                        lines,
-                        pa.array(places, pa.list_(pa.int32())),
-                        pa.array(undecided, pa.list_(pa.string())),
-                    ],
-                    names=["page", "url", "lines", "places", "undecided"],
+                    [*rows.columns[:2], lines, article], names=["page", "url", "lines", "article"]
                 )
 
     page = pages.schema["page"].dataType.simpleString()
-    fields = f"page {page}, url string, lines array<string>, places array<int>, undecided array<string>"
-    return pages.mapInArrow(run, fields)
+    return pages.mapInArrow(run, f"page {page}, url string, lines array<string>, article array<boolean>")
+
+
+class Run(NamedTuple):
+    """Neighbouring pages of a host with equal lines; each of ``rows`` is a page, its url and article marks."""
+
+    part: int
+    host: str
+    lines: list[str]
+    path: str
+    rows: list[list]
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
+    run = None
+    for batch in batches:
+        for part, host, lines, path, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if run is None or (host, lines) != (run.host, run.lines):
+                if run:
+                    yield run
+                run = Run(part, host, lines, path, [])
+            run.rows.append(row)
+    if run:
+        yield run
+
+
+def _carried(ordered: DataFrame) -> dict[tuple[int, str], tuple[Run | None, Run | None]]:
+    """For each part of a host in several parts, the nearest other pages before and after that part.
+
+    At most two hosts of a part go on in others, and only their outer pages are gathered.
+    """
+    text = pa.list_(pa.string())
+    schema = pa.schema([("part", pa.int32()), ("host", pa.string()), ("lines", text), ("path", pa.string()), ("last", pa.bool_())])
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[Run, Run]] = []
+        for run in _runs(batches):
+            if found and found[-1][0].host == run.host:
+                found[-1] = found[-1][0], run
+            else:
+                found = [*found[:1], (run, run)]
+        rows = [run[:4] + (bool(last),) for pair in found for last, run in enumerate(pair)]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema=schema)
+
+    fields = "part int, host string, lines array<string>, path string, last boolean"
+    found = ordered.select("part", "host", "lines", "path").mapInArrow(edges, fields).checkpoint()
+    several = found.groupBy("host").agg(F.countDistinct("part").alias("parts")).where("parts > 1").select("host")
+    rows = found.join(several, "host").select(found.columns).orderBy("host", "part", "last").toLocalIterator()
+    carried = {}
+    for host, group in groupby((Run(*row[:4], []) for row in rows), lambda run: run.host):
+        pages = list(group)
+        for i in range(0, len(pages), 2):
+            before = next((pages[k] for k in range(i - 1, -1, -1) if pages[k].lines != pages[i].lines), None)
+            after = next((page for page in islice(pages, i + 2, None) if page.lines != pages[i + 1].lines), None)
+            carried[pages[i].part, host] = before, after
+    return carried
+
+
+def _nearest(run: Run, others: list[Run | None]) -> list[str] | None:
+    """Lines of the page whose path begins most like that of ``run``, among those of its host."""
+    near = [other for other in others if other and other.host == run.host]
+    near.sort(key=lambda other: len(commonprefix([run.path, other.path])))
+    return near[-1].lines if near else None
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
@@ -138,35 +206,42 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame
 
     Blocks are joined by a line end, white space inside a block becomes one space. A null or empty
     page has an empty text, a null url stands on a host of its own with the others. A page whose
-    host has no other page keeps its undecided lines.
+    host has no page of other content keeps all its lines.
     """
     named = pages.select(F.col(id_column).alias("page"), F.col("url").cast("string"), "html")
-    parts = _split_pages(named)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     path = F.coalesce(F.regexp_extract("url", r"^\w+://[^/?#]*([^?#]*)", 1), F.lit(""))
-    parts = parts.withColumns({"host": host, "path": path})
-    # Only pages with undecided lines need a neighbour.
-    open_hosts = named.select(host.alias("host")).groupBy("host").count()
-    groups = open_hosts.select("host", F.ceil(F.col("count") / PAGES_PER_GROUP).alias("groups"))
-    parts = parts.join(groups, "host")
-    group = F.pmod(F.xxhash64("path", "page"), F.col("groups"))
-    parts = parts.withColumn("group", group).repartition("host", "group")  # else dealt by host alone
-    near = Window.partitionBy("host", "group").orderBy("path", "page", "url")
-    neighbour = F.coalesce(F.lead("undecided").over(near), F.lag("undecided").over(near))
-    paired = parts.withColumn("neighbour", neighbour)
+    parts = _split_pages(named).withColumns({"host": host, "path": path})
+    order = ["host", "path", "url", "page"]
+    ordered = parts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ordered.select(F.spark_partition_id().alias("part"), "host", "lines", "path", "page", "url", "article").checkpoint()
+    carried = _carried(ordered)
+    page = named.schema["page"].dataType
+    types = [to_arrow_type(page), pa.string(), pa.string(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = []
-            for lines, places, own, other in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True):
-                cut = {places[i] for i in shared_lines(own, other)} if own and other else ()
-                texts.append("\n".join(line for i, line in enumerate(lines) if i not in cut))
-            sizes = pa.array([len(text) for text in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(texts, pa.string()), sizes],
-                names=[id_column, "url", "text", "n_chars"],
-            )
-
-    page = named.schema["page"].dataType.simpleString()
-    columns = paired.select("page", "url", "lines", "places", "undecided", "neighbour")
-    return columns.mapInArrow(run, f"`{id_column}` {page}, url string, text string, n_chars long")
+        def batch(rows: list[tuple]) -> pa.RecordBatch:
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), types, strict=True)]
+            return pa.RecordBatch.from_arrays(columns, names=[id_column, "url", "text", "n_chars"])
+
+        done: list[tuple] = []
+        before, current = None, None
+        for following in chain(_runs(batches), [None]):
+            if current:
+                outer = carried.get((current.part, current.host), (None, None))
+                sides = [
+                    run if run and run.host == current.host else edge
+                    for run, edge in zip((before, following), outer, strict=True)
+                ]
+                near = _nearest(current, sides)
+                for number, url, article in current.rows:
+                    text = main_text(current.lines, article, near)
+                    done.append((number, url, text, len(text)))
+                    if len(done) == 500:
+                        yield batch(done)
+                        done = []
+            before, current = current, following
+        if done:
+            yield batch(done)
+
+    return ordered.mapInArrow(run, f"`{id_column}` {page.simpleString()}, url string, text string, n_chars long")
