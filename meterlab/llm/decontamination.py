@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.llm.batches import add_text_columns
 from meterlab.llm.words import Words, split_words, text_slices, window_hashes
 
 K1, B = 1.2, 0.75
@@ -35,6 +36,24 @@ def _folded(words: Words) -> np.ndarray:
     return words.hashes(fold_case=True, trim=closing)
 
 
+@dataclass
+class Statistics:
+    """Number of all test items, their mean and greatest length, and in how many items each word pair occurs."""
+
+    items: int
+    mean: float
+    longest: int
+    pairs: np.ndarray
+    spread: np.ndarray
+
+
+def item_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each word pair of each item once, and the item."""
+    start, pairs = window_hashes(words, _folded(words), 2)
+    pairs, item = np.unique(np.stack([pairs, words.text[start].astype(np.uint64)]), axis=1)
+    return pairs, item.astype(np.int64)
+
+
 @dataclass
 class Index:
     """Inverted index of test items; ``terms`` is in order, postings of term i start at first[i]."""
@@ -49,7 +68,8 @@ class Index:
     passage: int
 
     @classmethod
-    def build(cls, ids: list, texts: list[str]) -> Index:
+    def build(cls, ids: list, texts: list[str], known: Statistics | None = None) -> Index:
+        """Index some items, weighted by the statistics of all; without these, the items are all."""
         words = split_words(pa.array(texts, pa.string()))
         hashes, sizes = _folded(words), words.count
         start, pairs = window_hashes(words, hashes, 2)
@@ -57,8 +77,10 @@ class Index:
         (term, item), count = np.unique(entries, axis=1, return_counts=True)
         item = item.astype(np.int64)
         terms, first, spread = np.unique(term, return_index=True, return_counts=True)
-        rarity = np.repeat(np.log1p((len(ids) - spread + 0.5) / (spread + 0.5)), spread)
-        damping = K1 * (1 - B + B * sizes[item] / sizes.mean())
+        known = known or Statistics(len(ids), sizes.mean(), int(sizes.max()), terms, spread)
+        overall = known.spread[np.searchsorted(known.pairs, terms)]
+        rarity = np.repeat(np.log1p((known.items - overall + 0.5) / (overall + 0.5)), spread)
+        damping = K1 * (1 - B + B * sizes[item] / known.mean)
         weights = rarity * count * (K1 + 1) / (count + damping)
         weights /= np.bincount(item, weights, len(ids))[item]  # its own text scores 1
         start, triples = window_hashes(words, hashes, 3)
@@ -68,7 +90,7 @@ class Index:
             halves.append((own[: (len(own) + 1) // 2], own[len(own) // 2 :]) if size >= 3 else (own, own))
         return cls(
             ids, terms, np.append(first, len(item)), item, weights, np.maximum.reduceat(weights, first),
-            halves, 2 * max(32, int(sizes.max())),
+            halves, 2 * max(32, known.longest),
         )
 
     def search(self, query: np.ndarray, threshold: float) -> dict[int, float]:
@@ -153,6 +175,24 @@ def split_triples(hashes: np.ndarray) -> np.ndarray:
     return window_hashes(one, hashes, 3)[1]
 
 
+def with_spread(items: DataFrame) -> DataFrame:
+    """Add to each item its word count ``size``, and ``spread``: its word pairs and how many items hold each."""
+
+    def compute(texts: pa.Array) -> list[list]:
+        words = split_words(texts)
+        pairs, item = item_pairs(words)
+        order = np.argsort(item, kind="stable")
+        cuts = np.searchsorted(item[order], np.arange(1, len(texts)))
+        return [words.count.tolist(), [own.tolist() for own in np.split(pairs.view(np.int64)[order], cuts)]]
+
+    items = items.withColumn("key", F.xxhash64("text"))
+    items = add_text_columns(items, "text", "size bigint, pairs array<bigint>", compute).checkpoint()
+    pairs = items.select("key", F.explode("pairs").alias("pair"))
+    counted = pairs.groupBy("pair").agg(F.count("*").alias("n"))
+    spread = pairs.distinct().join(counted, "pair").groupBy("key").agg(F.collect_list(F.struct("pair", "n")).alias("spread"))
+    return items.drop("pairs").join(spread, "key").drop("key").checkpoint()
+
+
 def find_benchmark_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -168,10 +208,17 @@ def find_benchmark_passages(
     docs = docs.select(F.col(id_column).alias("doc"), "text")
     doc, item = docs.schema["doc"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     fields = f"`{id_column}` {doc}, item_id {item}, score double, question_overlap double, answer_overlap double"
-    items = benchmark.where(F.col("text").rlike(r"[^\x20\x09-\x0D][\x20\x09-\x0D]+[^\x20\x09-\x0D]")).select("item_id", "text").toLocalIterator()
+    items = benchmark.select("item_id", "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D][\x20\x09-\x0D]+[^\x20\x09-\x0D]"))
+    items = with_spread(items)
+    total, mean, longest = items.agg(F.count("*"), F.avg("size"), F.max("size")).first()
+    items = items.toLocalIterator()
     found = docs.sparkSession.createDataFrame([], fields)
     while block := list(islice(items, ITEMS_PER_INDEX)):
-        index = Index.build([row["item_id"] for row in block], [row["text"] for row in block])
+        spread = dict(pair for row in block for pair in row["spread"])
+        pairs, counts = np.array(list(spread), np.int64).view(np.uint64), np.array(list(spread.values()))
+        order = np.argsort(pairs)
+        known = Statistics(total, mean, longest, pairs[order], counts[order])
+        index = Index.build([row["item_id"] for row in block], [row["text"] for row in block], known)
 
         def run(batches: Iterator[pa.RecordBatch], index: Index = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
