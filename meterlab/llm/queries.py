@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from meterlab.llm.byte_bpe import decode_ids, encode_texts, read_vocabulary
 from meterlab.llm.decontamination import find_benchmark_passages
 from meterlab.llm.licenses import scan_licenses
+from meterlab.llm.merkle_manifest import build_manifest
+from meterlab.llm.minhash_duplicates import find_near_duplicates
 from meterlab.llm.near_duplicates import link_near_duplicates
 from meterlab.llm.page_text import extract_main_text
 from meterlab.llm.perplexity import judge_quality
@@ -17,6 +19,7 @@ from meterlab.llm.personal_data import KINDS, find_personal_data
 from meterlab.llm.repeated_passages import remove_repeated_passages
 from meterlab.llm.secrets import listed, scan_secrets
 from meterlab.llm.toxicity import score_toxicity
+from meterlab.llm.vector_clusters import cluster_vectors
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -97,3 +100,18 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Leaf, roots and proof of every document in the corpus's Merkle manifest."""
+    return build_manifest(_table(spark, root, "documents"))
+
+
+def minhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near-duplicates that every document belongs to, found by MinHash signatures."""
+    return find_near_duplicates(_table(spark, root, "documents"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest of eight centroids for every embedding."""
+    return cluster_vectors(_table(spark, root, "embeddings"))
