@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlab.operators.quantiles import grouped_percentiles
 from meterlab.operators.runs import number_runs
+from meterlab.schemas import TARGET
 
 ALERT_MODEL = "gbt_mae_tuned"
 ALERT_QUANTILE = 0.95
@@ -40,6 +41,23 @@ def classify_alerts(resid: DataFrame, thresholds: DataFrame,
                          alert.cast("int").alias("alert"))
 
 
+def alerts_of_forecasts(scored: DataFrame, q: float = ALERT_QUANTILE) -> DataFrame:
+    """Errors, the meter's threshold and, on test rows, the alert class of scored feature rows.
+
+    The threshold is the exact q-quantile of the meter's absolute training errors.
+    """
+    rows = scored.select(
+        "meter_id", "hour", "subset", F.col(TARGET).alias("gt"), F.col("prediction").alias("pred"),
+        F.abs(F.col(TARGET) - F.col("prediction")).alias("abs_resid"),
+    )
+    quantile = grouped_percentiles(rows.where("subset = 'train'"), ["meter_id"], "abs_resid", [q], ["threshold"])
+    above = F.coalesce(F.col("abs_resid") > F.col("threshold"), F.lit(False))
+    alert = F.when(F.col("gt").isNull(), NO_TRUTH).when(above, ALERT).otherwise(NORMAL)
+    return rows.join(quantile, "meter_id", "left").select(
+        *rows.columns, "threshold", F.when(F.col("subset") == "test", alert).cast("int").alias("alert")
+    )
+
+
 def alert_counts(alerts: DataFrame) -> DataFrame:
     """Test hours per meter and class, with all three classes always present (zeros kept)."""
     counts = alerts.groupBy("meter_id", "alert").agg(F.count(F.lit(1)).alias("n_hours"))

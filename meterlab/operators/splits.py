@@ -7,9 +7,10 @@ a set bounded by the calendar (8,760 a year), never by the number of meters.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.schemas import TARGET
@@ -50,27 +51,44 @@ def split_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("subset").isNotNull())
 
 
-def shared_cutoff(spark: SparkSession, features: DataFrame, frac: float = TRAIN_FRACTION):
-    """The floor(frac * M)-th of the M distinct hours of all meters, or None when that is 0.
+def calendar_hours(rows: DataFrame, places: Callable[[int], Sequence[int]]) -> list[datetime]:
+    """Those of the distinct hours of all meters that stand at some places, counted from 1.
 
-    A single scalar reaches the driver. The ranking runs over distinct hours only, whose number
-    is bounded by the calendar span, not by the fleet size.
+    ``places`` gets the number of distinct hours. Only the hours asked for reach the driver. The
+    ranking runs over distinct hours, whose number is bounded by the calendar, not by the fleet.
     """
-    hours = features.select("hour").distinct()
-    m = hours.count()
-    k = int(m * frac)
-    if k == 0:
-        return None
-    ranked = hours.select("hour", F.row_number().over(Window.orderBy("hour")).alias("rn"))
-    return ranked.where(F.col("rn") == k).first()["hour"]
+    hours = rows.select("hour").distinct()
+    wanted = [place for place in places(hours.count()) if place > 0]
+    ranked = hours.select("hour", F.row_number().over(Window.orderBy("hour")).alias("place"))
+    found = {r["place"]: r["hour"] for r in ranked.where(F.col("place").isin(wanted)).collect()} if wanted else {}
+    return [found[place] for place in wanted]
 
 
-def split_shared_hours(features: DataFrame, cutoff) -> DataFrame:
+def shared_cutoff(features: DataFrame, frac: float = TRAIN_FRACTION) -> datetime | None:
+    """The floor(frac * M)-th of the M distinct hours of all meters, or None when that is 0."""
+    return next(iter(calendar_hours(features, lambda m: [int(m * frac)])), None)
+
+
+def calendar_folds(rows: DataFrame, k: int) -> list[tuple[datetime, datetime]]:
+    """Last fitted and last scored hour of each of k folds on the calendar that all meters share.
+
+    With M distinct hours and s = M div (k + 1), fold i fits on the first M - (k - i)s hours and is
+    scored on the next s. There are no folds when s is 0.
+    """
+    ends = calendar_hours(rows, lambda m: [m - i * (m // (k + 1)) for i in range(k, -1, -1)] if m > k else [])
+    return list(zip(ends, ends[1:], strict=False))
+
+
+def hour_literal(hour: datetime) -> Column:
+    """An hour as a literal. A datetime literal would pass through the session's time zone."""
+    return F.lit(hour.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def split_shared_hours(features: DataFrame, cutoff: datetime | None) -> DataFrame:
     """Split on one calendar cutoff: no meter trains on an hour after another meter's test hour."""
     if cutoff is None:
         return features.withColumn("subset", F.lit("test"))
-    # Text cast to TIMESTAMP_NTZ: a Python datetime literal would pass through the session zone.
-    c = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    c = hour_literal(cutoff)
     subset = (
         F.when(F.col("hour") > c, F.lit("test"))
         .when(F.col(TARGET).isNotNull(), F.lit("train"))

@@ -68,12 +68,12 @@ def version_index(rows: DataFrame, existing: DataFrame | None = None) -> DataFra
 
     ``rows`` are accepted prediction rows (model_name, meter_id, batch_id, submitted_at...);
     ``existing`` is the current store index (model_name, meter_id, model_ver). Batches order by
-    their smallest ``submitted_at``, then ``batch_id``. The window runs over the index (one row
+    their smallest ``submitted_at`` over all meters, then ``batch_id``. The window runs over the index (one row
     per model, meter and batch), bounded by how many batches a meter receives.
     """
-    index = rows.groupBy("model_name", "meter_id", "batch_id").agg(
-        F.min("submitted_at").alias("submitted_at")
-    )
+    pairs = rows.groupBy("model_name", "meter_id", "batch_id").agg(F.min("submitted_at").alias("submitted_at"))
+    submitted = pairs.groupBy("batch_id").agg(F.min("submitted_at").alias("submitted_at"))
+    index = pairs.drop("submitted_at").join(submitted, "batch_id")
     w = Window.partitionBy("model_name", "meter_id").orderBy("submitted_at", "batch_id")
     ranked = index.withColumn("rank0", F.row_number().over(w) - 1)
     if existing is None:

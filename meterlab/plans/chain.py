@@ -29,9 +29,9 @@ from meterlab.operators import ingest as I
 from meterlab.operators import store as S
 from meterlab.operators.features import build_features
 from meterlab.operators.rollup import hourly_rollup
-from meterlab.operators.splits import with_split
+from meterlab.operators.splits import shared_cutoff, split_shared_hours, with_split
 from meterlab.plans.prediction_store import PredictionStore
-from meterlab.plans.workspace import checkpoint_root, warehouse_for
+from meterlab.plans.workspace import checkpoint_root, predictions_for, warehouse_for
 from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, MEASURE_COLUMNS, PREDICTION_COLUMNS, READINGS_COLUMNS
 from meterlab.sources.tables import read_table, spread
 from meterlab.sources.text import export_lines
@@ -40,7 +40,7 @@ _CHAINS: dict[tuple[str, str], "Chain"] = {}
 _CHAINS_LOCK = threading.Lock()
 
 #: Stages in the order in which they derive from each other.
-DERIVED = ("readings", "ingest_report", "hourly", "features", "split", "residuals", "thresholds", "alerts", "incidents")
+DERIVED = ("readings", "ingest_report", "hourly", "features", "split", "tuning", "residuals", "thresholds", "alerts", "incidents")
 
 
 class Chain:
@@ -50,6 +50,8 @@ class Chain:
         self.spark = spark
         self.root = root.rstrip("/")
         self.warehouse = (warehouse or warehouse_for(spark, self.root)).rstrip("/")
+        # Predictions outlast the session, unless the chain has a folder of its own.
+        self._predictions = self.path("prediction_store") if warehouse else predictions_for(spark, self.root)
         self._built: set[str] = set()
         self._schemas: dict[str, object] = {}
         self._paths: dict[str, str] = {}
@@ -78,6 +80,12 @@ class Chain:
         """Build and store a named stage once per session; read it back from storage."""
         return self._stage(name, build, partition_by)
 
+    def replace(self, name: str, table: DataFrame) -> DataFrame:
+        """Store a table under a name, in place of what stood there, and read it back."""
+        with self._lock:
+            self._built.discard(name)
+            return self._stage(name, lambda: table)
+
     def _stage(self, name: str, build: Callable[[], DataFrame],
                partition_by: tuple[str, ...] = ()) -> DataFrame:
         with self._lock:
@@ -205,6 +213,10 @@ class Chain:
             "split", lambda: B.last_known_target(with_split(self.features()))
         )
 
+    def shared_split(self) -> DataFrame:
+        """Features with their subset on the calendar that all meters share."""
+        return split_shared_hours(self.features(), shared_cutoff(self.features()))
+
     # -- forecasts and the store -----------------------------------------------------------
     def persistence(self) -> DataFrame:
         return B.persistence_forecast(self.split())
@@ -217,8 +229,8 @@ class Chain:
         return self._stage("batch_report", lambda: S.validate_batches(self.raw("forecast_batches")))
 
     def store(self) -> PredictionStore:
-        """The prediction store, loaded with every accepted forecast batch (once per session)."""
-        store = PredictionStore(self.spark, self.path("prediction_store"))
+        """The prediction store, with every accepted forecast batch (new ones are added once per session)."""
+        store = PredictionStore(self.spark, self._predictions)
         with self._lock:
             if "store" not in self._built:
                 batches = self.raw("forecast_batches")

@@ -322,9 +322,7 @@ def split_train_test(spark, root):
 
 def split_shared_hours(spark, root):
     """Split on the fleet's shared calendar: every train hour precedes every test hour."""
-    features = Chain.of(spark, root).features()
-    cutoff = SP.shared_cutoff(spark, features)
-    return SP.split_shared_hours(features, cutoff).select("meter_id", "hour", "subset")
+    return Chain.of(spark, root).shared_split().select("meter_id", "hour", "subset")
 
 
 def expanding_folds(spark, root, k: int = 3):

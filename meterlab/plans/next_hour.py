@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.operators import models as M
+from meterlab.operators.boosting import Setting, fit_forecaster
 from meterlab.operators.features import build_features
 from meterlab.plans.chain import Chain
-from meterlab.plans.workspace import durable_root, input_tag
-from meterlab.schemas import HOURLY_COLUMNS
+from meterlab.plans.model_shelf import load_model, save_model
+from meterlab.schemas import HOURLY_COLUMNS, TARGET
 
 MODEL_NAME = "gbt_next_hour"
 
 
-def model_folder(spark: SparkSession, root: str) -> str:
-    """Where the model of an input folder is saved, for later sessions as well."""
-    return f"{durable_root(spark)}/meterlab-models/{input_tag(root)}/{MODEL_NAME}"
-
-
 def next_hour_features(hourly: DataFrame) -> DataFrame:
     """Features of the hour after each meter's last one, as if a row for it followed."""
     last = hourly.groupBy("meter_id").agg(F.max("hour").alias("last"))
@@ -31,7 +25,7 @@ def next_hour_features(hourly: DataFrame) -> DataFrame:
 def score_next_hour(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts of the saved model for the coming hour."""
     rows = next_hour_features(Chain.of(spark, root).hourly())
-    scored = PipelineModel.load(model_folder(spark, root)).transform(rows)
+    scored = load_model(spark, root, MODEL_NAME).transform(rows)
     return scored.select(
         F.lit(MODEL_NAME).alias("model_name"),
         "meter_id",
@@ -42,18 +36,17 @@ def score_next_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def forecast_next_hour(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:
+def forecast_next_hour(spark: SparkSession, root: str, setting: Setting = Setting("squared")) -> DataFrame:
     """Train on all labelled hours, save the model, store and return the coming hour's forecasts.
 
     Without a labelled hour there is nothing to learn from, and no forecast.
     """
     chain = Chain.of(spark, root)
-    labelled = chain.features().where(F.col(M.TARGET).isNotNull())
+    labelled = chain.features().where(F.col(TARGET).isNotNull())
     if labelled.isEmpty():
         fields = "model_name string, meter_id long, hour timestamp_ntz, last_kw double, mean_24_kw double, pred_value double"
         return spark.createDataFrame([], fields)
-    model = M.fit(labelled, M.Setting("squared", rounds))
-    model.write().overwrite().save(model_folder(spark, root))
+    save_model(spark, root, MODEL_NAME, *fit_forecaster(labelled, setting))
     forecasts = score_next_hour(spark, root).checkpoint()
     chain.store().append(forecasts.select("model_name", "meter_id", "hour", "pred_value"))
     return forecasts

@@ -1,7 +1,7 @@
 """The versioned prediction store on plain Parquet.
 
-Layout: every append writes a new folder ``commit=<seq>-<token>`` (partitioned by model name)
-and then records the commit in a small log under ``_log``. Readers only read folders named in
+Layout: every append writes a new folder ``commit=<seq>-<token>``, with one folder for each model and
+version in it, and then records the commit in a small log under ``_log``. Readers only read folders named in
 the log, so a crashed append leaves an orphan folder nobody reads, never a half-visible version.
 Data folders are never overwritten. Appends of batches already in the store are skipped, so
 re-running a load is harmless. The store assumes one writer per model at a time.
@@ -41,20 +41,12 @@ class PredictionStore:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_log")
-        except Exception as exc:  # an absent log means an empty store
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
     def commits(self) -> list[tuple[int, str]]:
         """Committed folders in commit order (one small row per append)."""
-        log = self._log()
-        if log is None:
-            return []
-        return sorted((r["seq"], r["commit"]) for r in log.collect())
+        log = f"{self.path}/_log"
+        # Starts the log of a new store, and leaves one that exists as it is.
+        self.spark.createDataFrame([], _LOG_SCHEMA).write.mode("ignore").parquet(log)
+        return sorted((r["seq"], r["commit"]) for r in self.spark.read.schema(_LOG_SCHEMA).parquet(log).collect())
 
     def read(self) -> DataFrame:
         """All committed rows, with ``submitted_at``."""
@@ -113,7 +105,7 @@ class PredictionStore:
         seq = (commits[-1][0] + 1) if commits else 0
         commit = f"{seq:08d}-{token}"
         out = stamped.select(*[f.name for f in _STORE_SCHEMA.fields])
-        out.write.mode("errorifexists").partitionBy("model_name").parquet(
+        out.write.mode("errorifexists").partitionBy("model_name", "model_ver").parquet(
             f"{self.path}/commit={commit}"
         )
         stamped.unpersist()

@@ -1,6 +1,6 @@
 """Where jobs keep their stored tables.
 
-Stored stages (readings, hourly, features, residuals, the prediction store) are written under
+Stored stages (readings, hourly, features, residuals) are written under
 the folder the cluster names in ``spark.checkpoint.dir``: a shared, durable location, so a lost
 executor recomputes from a stored table instead of from the raw landing zone. Each input folder
 gets its own subfolder, so several inputs can be processed by one session.
@@ -47,6 +47,11 @@ def warehouse_for(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark)}/meterlab/{input_tag(root)}"
 
 
+def predictions_for(spark: SparkSession, root: str) -> str:
+    """Folder of the predictions for input folder ``root``, which later sessions find again."""
+    return f"{durable_root(spark)}/meterlab-predictions/{input_tag(root)}"
+
+
 def fresh_folder(spark: SparkSession, root: str, purpose: str) -> str:
     """A new, unused folder for one run's state (never reused, never cleared)."""
     return f"{warehouse_for(spark, root)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -18,6 +18,7 @@ from meterlab.operators.baselines import ffill_forecast, last_known_target, pers
 from meterlab.operators.features import build_features
 from meterlab.operators.quantiles import grouped_percentiles, ranked_percentiles
 from meterlab.operators.splits import expanding_folds, with_split
+from meterlab.plans.chain import Chain
 from meterlab.plans.prediction_store import PredictionStore, StoreError
 from meterlab.plans.workspace import checkpoint_root
 from meterlab.schemas import HOURLY_COLUMNS
@@ -117,6 +118,27 @@ def test_store_versions_and_latest(spark):
     assert {r.model_name for r in store.rows().collect()} == {"a", "b"}
 
 
+def test_batches_are_numbered_by_their_earliest_row(spark):
+    """Batch 11 has the earlier row for meter 1, but batch 10 began earlier, with meter 2."""
+    rows = [(10, 9, 1), (10, 7, 2), (11, 8, 1)]
+    batches = spark.createDataFrame(
+        [("a", meter, T0, 1.0, batch, T0 + dt.timedelta(hours=h)) for batch, h, meter in rows],
+        "model_name string, meter_id long, hour timestamp_ntz, pred_value double, batch_id long, submitted_at timestamp_ntz",
+    )
+    got = {(r.meter_id, r.batch_id): r.model_ver for r in S.version_index(batches).collect()}
+    assert got == {(1, 10): 0, (1, 11): 1, (2, 10): 0}
+
+
+def test_later_sessions_continue_the_versions_in_folders_of_their_own(spark, tmp_path):
+    root = str(tmp_path)
+    for session in (spark, spark.newSession()):
+        store = Chain(session, root)._predictions
+        PredictionStore(session, store).append(_preds(session, "a", [0, 1]))
+    rows = PredictionStore(spark, store).read().withColumn("folder", F.regexp_replace(F.input_file_name(), "/[^/]*$", ""))
+    assert {r.model_ver for r in rows.collect()} == {0, 1}
+    assert rows.groupBy("folder").agg(F.count_distinct("model_ver").alias("n")).where("n > 1").isEmpty()
+
+
 def test_batch_validation_reasons(spark):
     rows = [
         (1, "gbt_mae", 1, 0, 1.0), (1, "gbt_mae", 1, 1, 1.0),

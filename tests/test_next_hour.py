@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlab.functions.names import model_name_is_valid
 from meterlab.functions.parsing import measure, with_timestamp
+from meterlab.operators.boosting import Setting
 from meterlab.operators.drift import feature_drift
 from meterlab.plans import jobs
 from meterlab.plans.chain import Chain
@@ -16,7 +17,7 @@ from meterlab.plans.next_hour import forecast_next_hour, score_next_hour
 
 
 def test_every_meter_gets_a_forecast_that_the_saved_model_repeats(spark, odd):
-    made = {r["meter_id"]: r for r in forecast_next_hour(spark, odd, rounds=3).collect()}
+    made = {r["meter_id"]: r for r in forecast_next_hour(spark, odd, Setting("squared", 2)).collect()}
     last = {r["meter_id"]: r["last"] for r in jobs.build_hourly(spark, odd).groupBy("meter_id").agg(F.max("hour").alias("last")).collect()}
     assert {m: r["hour"] - dt.timedelta(hours=1) for m, r in made.items()} == last
     assert all(r["pred_value"] is not None for r in made.values())

@@ -80,7 +80,7 @@ def test_results_do_not_depend_on_session_time_zone(spark):
 
     def run():
         features = build_features(hourly_rollup(clean_readings(raw)))
-        cut = shared_cutoff(spark, features)
+        cut = shared_cutoff(features)
         return _sorted(split_shared_hours(features, cut).select("meter_id", "hour", "subset"))
 
     try:
