@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import day_of_week_monday0, month_start
@@ -14,9 +14,16 @@ from meterlab.schemas import RESIDUAL_COLUMNS, TARGET
 
 METRICS = ["bias", "rmse", "mae", "error_med", "error_q95"]
 COMPARED_MODELS = ("baseline_lag1", "gbt_mae", "gbt_mae_tuned")
-# Error means are floating sums whose last bits depend on summation order; rankings compare
-# them at this many decimals, so mathematically equal errors tie and fall to the model name.
-RANK_DECIMALS = 9
+
+
+def exact_mean(value: Column) -> Column:
+    """Mean of a column that does not depend on the order of the rows, so that equal errors tie.
+
+    Values are added as decimals. Where one is too large for that, the mean is the usual one.
+    """
+    exact = value.try_cast("decimal(38,18)")
+    total = F.try_sum(exact).cast("double")
+    return F.when(F.count(exact) == F.count(value), F.coalesce(total / F.count(value), F.avg(value))).otherwise(F.avg(value))
 
 
 def residuals(predictions: DataFrame, split: DataFrame) -> DataFrame:
@@ -45,7 +52,7 @@ def _moments(keys: Sequence[str]) -> list:
         F.count("gt").alias("n_nonnull"),
         F.avg("resid").alias("bias"),
         F.sqrt(F.avg("sq_resid")).alias("rmse"),
-        F.avg("abs_resid").alias("mae"),
+        exact_mean(F.col("abs_resid")).alias("mae"),
     ]
 
 
@@ -79,8 +86,7 @@ def leaderboard(metrics: DataFrame) -> DataFrame:
         F.max(F.when(F.col("subset") == s, F.col(c))).alias(f"{s}_{c}")
         for s in ("train", "test") for c in cols
     ])
-    key = F.round("test_mae", RANK_DECIMALS)
-    rank = F.row_number().over(Window.orderBy(key.asc_nulls_last(), "model_name"))
+    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("test_mae"), "model_name"))
     return wide.select(
         "model_name", rank.cast("int").alias("rank"),
         *[f"{s}_{c}" for s in ("train", "test") for c in cols],
@@ -92,26 +98,27 @@ def test_mae_by_meter(resid: DataFrame) -> DataFrame:
     return (
         resid.where(F.col("subset") == "test")
         .groupBy("model_name", "meter_id")
-        .agg(F.avg("abs_resid").alias("mae"))
+        .agg(exact_mean(F.col("abs_resid")).alias("mae"))
         .withColumn("subset", F.lit("test"))
     )
 
 
 def best_model_per_meter(meter_metrics: DataFrame) -> DataFrame:
-    """Per meter, the model with the lowest test MAE (ties: smaller name) and the runner-up MAE."""
+    """Per meter, the model with the lowest test MAE (ties: smaller name) and the runner-up MAE.
+
+    ``meters_won`` is the number of meters that the row's model wins.
+    """
     test = meter_metrics.where((F.col("subset") == "test") & F.col("mae").isNotNull())
-    w = Window.partitionBy("meter_id").orderBy(F.round("mae", RANK_DECIMALS), "model_name")
-    ranked = test.select("meter_id", "model_name", "mae", F.row_number().over(w).alias("rn"))
-    return ranked.where(F.col("rn") <= 2).groupBy("meter_id").agg(
-        F.max(F.when(F.col("rn") == 1, F.col("model_name"))).alias("model_name"),
-        F.max(F.when(F.col("rn") == 1, F.col("mae"))).alias("best_mae"),
-        F.max(F.when(F.col("rn") == 2, F.col("mae"))).alias("runner_up_mae"),
-    )
+    w = Window.partitionBy("meter_id").orderBy("mae", "model_name")
+    ranked = test.select("meter_id", "model_name", F.col("mae").alias("best_mae"), F.lead("mae").over(w).alias("runner_up_mae"), F.row_number().over(w).alias("place"))
+    best = ranked.where("place = 1").drop("place")
+    wins = best.groupBy("model_name").agg(F.count("*").alias("meters_won"))
+    return best.join(wins, "model_name").select("meter_id", "model_name", "best_mae", "runner_up_mae", "meters_won")
 
 
 def model_wins(best: DataFrame) -> DataFrame:
     """How many meters each model wins."""
-    return best.groupBy("model_name").agg(F.count(F.lit(1)).alias("n_meters"))
+    return best.select("model_name", F.col("meters_won").alias("n_meters")).distinct()
 
 
 def _slice(by: str):

@@ -1,18 +1,17 @@
 """Data-quality profiling of typed readings, per meter.
 
 All profiles group by meter (and a calendar bucket), so Spark aggregates partially on the map
-side and shuffles one partial row per meter and bucket per task. Exact quartiles of minute
-readings use the distributed rank selection, so even a meter holding a large share of all
-readings is never gathered into one task. The ``approx`` variants keep fixed-size sketches.
+side and shuffles one partial row per meter and bucket per task. Exact quartiles and histograms
+start from counts of a meter's values, so even a meter holding a large share of all readings is
+never gathered into one task. The ``approx`` variants keep fixed-size sketches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import month_start, seconds_between
-from meterlab.operators.quantiles import ranked_percentiles
 from meterlab.operators.runs import number_runs
 from meterlab.schemas import MEASURE_COLUMNS
 
@@ -86,26 +85,53 @@ def empty_rate_matrix(readings: DataFrame, months: list[str]) -> DataFrame:
     )
 
 
-def describe_target(readings: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:
-    """Per meter summary of minute active power: n, mean, sample std, min, quartiles, max."""
-    vals = readings.where(F.col("active_kw").isNotNull())
-    base = vals.groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("active_kw").alias("mean"),
-        F.stddev_samp("active_kw").alias("std"),
-        F.min("active_kw").alias("min"), F.max("active_kw").alias("max"),
+def value_counts(readings: DataFrame) -> DataFrame:
+    """Readings per meter and value of active power.
+
+    Meters send three decimals, so a meter has few values however many readings it has. Readings are
+    counted before the shuffle.
+    """
+    known = readings.where(F.col("active_kw").isNotNull())
+    return known.groupBy("meter_id", "active_kw").agg(F.count("*").alias("n"))
+
+
+def describe_target(readings: DataFrame) -> DataFrame:
+    """Per meter summary of minute active power: n, mean, sample std, min, quartiles, max.
+
+    The quartiles are exact: running counts over a meter's values tell which value stands at a place.
+    """
+    meter = Window.partitionBy("meter_id")
+    value, n = F.col("active_kw"), F.col("n")
+    ranked = value_counts(readings).select(
+        "meter_id", "active_kw", "n",
+        F.sum("n").over(meter.orderBy("active_kw")).alias("until"),
+        F.sum("n").over(meter).alias("total"),
+        (F.sum(value * n).over(meter) / F.sum("n").over(meter)).alias("mean"),
     )
-    names = ["q25", "q50", "q75"]
-    if approx:
-        q = vals.groupBy("meter_id").agg(
-            F.percentile_approx("active_kw", F.array(*[F.lit(x) for x in (0.25, 0.5, 0.75)]),
-                                accuracy).alias("_p")
-        ).select("meter_id", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
-    else:
-        # Minute readings per meter are not bounded by the calendar (re-sends sharing a minute
-        # are all kept), so a hot meter must not meet in one task: distributed selection.
-        q = ranked_percentiles(vals, ["meter_id"], "active_kw", (0.25, 0.5, 0.75), names)
-    return base.join(q, "meter_id").select(
-        "meter_id", "n", "mean", "std", "min", "q25", "q50", "q75", "max"
+
+    def quantile(q: float) -> Column:
+        place = (F.col("total") - 1) * F.lit(q)
+        share = place - F.floor(place)
+
+        def at(index: Column) -> Column:
+            return F.max(F.when((index < F.col("until")) & (index >= F.col("until") - n), value))
+
+        return (1 - F.max(share)) * at(F.floor(place)) + F.max(share) * at(F.ceil(place))
+
+    spread = F.sum(n * F.pow(value - F.col("mean"), F.lit(2))) / F.nullif(F.max("total") - 1, F.lit(0))
+    return ranked.groupBy("meter_id").agg(
+        F.max("total").alias("n"), F.max("mean").alias("mean"), F.sqrt(spread).alias("std"), F.min(value).alias("min"),
+        quantile(0.25).alias("q25"), quantile(0.5).alias("q50"), quantile(0.75).alias("q75"), F.max(value).alias("max"),
+    )
+
+
+def describe_target_approx(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Like ``describe_target``, with quartiles from a sketch."""
+    value = F.col("active_kw")
+    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
+    return readings.where(value.isNotNull()).groupBy("meter_id").agg(
+        F.count("*").alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"), F.min(value).alias("min"),
+        *(quartiles[i].alias(f"q{25 * (i + 1)}") for i in range(3)), F.max(value).alias("max"),
     )
 
 
@@ -120,39 +146,30 @@ def target_histogram(readings: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFra
     """Per meter, an equal-width histogram of active power from its minimum to its maximum.
 
     Bin b covers [lo + (b-1)w, lo + bw), the last bin also holds the maximum; a constant meter
-    gets the range [v - 0.5, v + 0.5]. Empty bins are listed with n = 0. The per-meter range is
-    one row per meter, joined back once; the bin index is corrected against the printed edges
-    so a value never lands outside the bin its edges describe.
+    gets the range [v - 0.5, v + 0.5]. Empty bins are listed with n = 0. Bins are filled from the
+    counts of a meter's values. The bin of a value is corrected against the edges returned, so that
+    a value never lands outside the bin its edges describe.
     """
-    vals = readings.where(F.col("active_kw").isNotNull()).select("meter_id", "active_kw")
-    rng = vals.groupBy("meter_id").agg(F.min("active_kw").alias("mn"), F.max("active_kw").alias("mx"))
-    rng = rng.select(
-        "meter_id",
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    raw_bin = F.least(F.floor((F.col("active_kw") - F.col("lo")) / F.col("w")) + 1, F.lit(bins))
-    placed = vals.join(rng, "meter_id").withColumn("b", F.greatest(raw_bin, F.lit(1)))
-    b = F.col("b")
-
-    def edge(i):
-        return F.col("lo") + (i - 1) * F.col("w")
-
+    meter = Window.partitionBy("meter_id")
+    value, lo, hi, b = (F.col(c) for c in ("active_kw", "lo", "hi", "b"))
+    least, most = F.min(value).over(meter), F.max(value).over(meter)
+    half = F.when(least == most, 0.5).otherwise(0.0)
+    width = (hi - lo) / bins
+    ranged = value_counts(readings).select("meter_id", value, "n", (least - half).alias("lo"), (most + half).alias("hi"))
+    placed = ranged.withColumn("b", F.greatest(F.lit(1), F.least(F.floor((value - lo) / width) + 1, F.lit(bins))))
     fixed = (
-        F.when((b > 1) & (F.col("active_kw") < edge(b)), b - 1)
-        .when((b < bins) & (F.col("active_kw") >= edge(b + 1)), b + 1)
+        F.when((b > 1) & (value < lo + (b - 1) * width), b - 1)
+        .when((b < bins) & (value >= lo + b * width), b + 1)
         .otherwise(b)
     )
-    counts = placed.groupBy("meter_id", fixed.cast("int").alias("bin")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    grid = rng.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    return grid.join(counts, ["meter_id", "bin"], "left").select(
+    filled = placed.groupBy("meter_id", "lo", "hi", fixed.cast("int").alias("b")).agg(F.sum("n").alias("n"))
+    counts = F.map_from_entries(F.collect_list(F.struct("b", "n"))).alias("counts")  # at most one entry for each bin
+    every = filled.groupBy("meter_id", "lo", "hi").agg(counts).withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    return every.select(
         "meter_id", "bin",
-        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_lo"),
-        F.when(F.col("bin") == bins, F.col("hi"))
-        .otherwise(F.col("lo") + F.col("bin") * F.col("w")).alias("bin_hi"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
+        F.when(F.col("bin") == bins, hi).otherwise(lo + F.col("bin") * width).alias("bin_hi"),
+        F.coalesce(F.col("counts")[F.col("bin")], F.lit(0)).alias("n"),
     )
 
 

@@ -241,7 +241,7 @@ def describe_target(spark, root):
 
 def describe_target_approx(spark, root):
     """Per meter summary of minute active power with sketch-based quartiles."""
-    return P.describe_target(_readings(spark, root), approx=True)
+    return P.describe_target_approx(_readings(spark, root))
 
 
 def null_count_target(spark, root):
