@@ -23,7 +23,7 @@ from meterlab.plans.incremental import IncrementalChain
 from meterlab.plans.refresh import full_refresh as run_full_refresh
 from meterlab.plans.workspace import fresh_folder
 from meterlab.streaming.jobs import StreamingChain, alert_model_predictions
-from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, STORE_COLUMNS
+from meterlab.schemas import FEATURE_COLUMNS, STORE_COLUMNS
 
 
 #: Landed files that one increment applies, however many are waiting.
@@ -140,13 +140,13 @@ def ingest_resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_hourly_late_files(spark: SparkSession, root: str) -> DataFrame:
     """Hourly table kept current by merging recomputed meter-hours as files land."""
-    return _incremental(spark, root, "hourly", True, False).hourly.read().select(*HOURLY_COLUMNS)
+    return _incremental(spark, root, "hourly", True, False).hourly()
 
 
 def refresh_features_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Feature table kept current by recomputing only the rows late readings can affect."""
     chain = _incremental(spark, root, "features", True, True)
-    return chain.features.read().select(*FEATURE_COLUMNS)
+    return chain.features()
 
 
 def _stream(spark: SparkSession, root: str, purpose: str, **kwargs) -> StreamingChain:
@@ -165,7 +165,7 @@ def stream_ingest_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rollup maintained over streamed readings; late rows update their hour."""
-    return _stream(spark, root, "stream-hourly", hourly=True).hourly().select(*HOURLY_COLUMNS)
+    return _stream(spark, root, "stream-hourly", hourly=True).hourly()
 
 
 def stream_would_alert(spark: SparkSession, root: str) -> DataFrame:

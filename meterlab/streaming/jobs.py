@@ -2,26 +2,27 @@
 
 Exactly once: Spark's checkpoint makes each micro-batch id run until it commits, and this sink
 is idempotent per batch id. Batch ids already recorded in the sink's log are skipped; a batch
-interrupted before it was recorded is applied again, which adds nothing twice because readings
-are anti-joined on ``record_id``, the quarantine of a batch is overwritten as a whole, and
-hourly rows, features and alert classes are recomputed from stored readings.
+interrupted before it was recorded is applied again, which changes nothing: readings are stored
+once, the quarantine of a batch is overwritten as a whole, and readers take the last written row
+of each hour and the last written classes of each meter.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterlab.operators.alerts import ALERT_MODEL, classify_alerts
 from meterlab.operators.evaluate import residuals
 from meterlab.operators.ingest import parse_readings
 from meterlab.operators.splits import with_split
 from meterlab.operators.store import latest_versions
-from meterlab.plans.incremental import IncrementalChain, MonthTable, read_if_exists
+from meterlab.plans.incremental import IncrementalChain, growing_table
 from meterlab.schemas import METER_READINGS, PREDICTION_COLUMNS, TARGET
 from meterlab.sources.tables import spread, stream_path
 
-_BATCH_LOG = "batch_id long"
+_BATCHES = T.StructType([T.StructField("batch_id", T.LongType())])
 
 
 class StreamingChain:
@@ -32,31 +33,25 @@ class StreamingChain:
     """
 
     def __init__(self, spark: SparkSession, root: str, state: str, hourly: bool = False,
-                 thresholds: DataFrame | None = None, predictions: DataFrame | None = None,
-                 buckets: int = 16):
+                 thresholds: DataFrame | None = None, predictions: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.state = state.rstrip("/")
         self.alerting = thresholds is not None and predictions is not None
         self.chain = IncrementalChain(
-            spark, root, state, maintain_hourly=hourly or self.alerting, maintain_features=False,
-            buckets=buckets,
+            spark, root, state, maintain_hourly=hourly or self.alerting, maintain_features=False
         )
         self.thresholds = thresholds
         self.predictions = predictions
         if self.alerting:
-            schema = classify_alerts(
-                residuals(predictions.limit(0), self._split(self.chain.hourly.read().limit(0))),
-                thresholds.limit(0),
-            ).schema
-            self.alerts = MonthTable(spark, f"{self.state}/alerts", "hour", schema,
-                                     buckets=buckets)
+            none = residuals(predictions.limit(0), self._split(self.chain.hourly().limit(0)))
+            classes = classify_alerts(none, thresholds.limit(0)).schema
+            self._classes = T.StructType([*classes.fields, T.StructField("run", T.LongType())])
 
     # -- sink --------------------------------------------------------------------------------
     def _last_batch(self) -> int:
         """The largest batch id applied so far; Spark numbers micro-batches in order."""
-        log = read_if_exists(self.spark, _BATCH_LOG, f"{self.state}/_batches")
-        last = None if log is None else log.agg(F.max("batch_id")).first()[0]
+        last = growing_table(self.spark, f"{self.state}/_batches", _BATCHES).agg(F.max("batch_id")).first()[0]
         return -1 if last is None else last
 
     def process(self, raw: DataFrame, batch_id: int) -> None:
@@ -66,30 +61,26 @@ class StreamingChain:
         raw = spread(raw)
         bad = parse_readings(raw).where(F.col("ts").isNull()).select(*raw.columns, "reason")
         bad.write.mode("overwrite").parquet(f"{self.state}/quarantine/batch_id={batch_id}")
-        batch = self.chain.ingest_rows(raw)
-        if self.chain.maintain_hourly:
-            touched = self.chain.refresh(batch)
-            if self.alerting:
-                self._reclassify(touched.select("meter_id").distinct())
-        batch.unpersist()
-        self.spark.createDataFrame([(batch_id,)], _BATCH_LOG).write.mode("append").parquet(
-            f"{self.state}/_batches"
-        )
+        run = self.chain.next_run()
+        touched = self.chain.apply_rows(raw, run)
+        if self.alerting:
+            self._reclassify(touched.select("meter_id").distinct(), run)
+        self.spark.createDataFrame([(batch_id,)], _BATCHES).write.mode("append").parquet(f"{self.state}/_batches")
 
     @staticmethod
     def _split(hourly: DataFrame) -> DataFrame:
         return with_split(hourly.select("meter_id", "hour", TARGET))
 
-    def _reclassify(self, meters: DataFrame) -> None:
+    def _reclassify(self, meters: DataFrame, run: int) -> None:
         """Recompute the alert classes of every test hour of the touched meters.
 
         A meter's test hours follow from its whole series (the split is by position), so all its
         rows are replaced together.
         """
-        series = self.chain.hourly.read().join(meters, "meter_id", "left_semi")
+        series = self.chain.hourly().join(meters, "meter_id", "left_semi")
         preds = self.predictions.join(meters, "meter_id", "left_semi")
         classes = classify_alerts(residuals(preds, self._split(series)), self.thresholds)
-        self.alerts.merge(classes, ["meter_id", "hour"], scope=meters)
+        classes.withColumn("run", F.lit(run)).write.mode("append").parquet(f"{self.state}/alerts")
 
     # -- running -----------------------------------------------------------------------------
     def run(self, max_files_per_trigger: int | None = None) -> None:
@@ -114,10 +105,12 @@ class StreamingChain:
         return self.spark.read.parquet(f"{self.state}/quarantine")
 
     def hourly(self) -> DataFrame:
-        return self.chain.hourly.read()
+        return self.chain.hourly()
 
     def alert_classes(self) -> DataFrame:
-        return self.alerts.read()
+        rows = growing_table(self.spark, f"{self.state}/alerts", self._classes)
+        last = rows.groupBy("meter_id").agg(F.max("run").alias("run"))
+        return rows.join(last, ["meter_id", "run"], "left_semi").drop("run")
 
 
 def alert_model_predictions(store_rows: DataFrame, model: str = ALERT_MODEL) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import math
 import os
 
@@ -19,6 +20,8 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
         path = f"{root}/{t}.parquet"
         if os.path.isdir(path):
             path = f"{path}/*.parquet"
+        if not glob.glob(path):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()
 
