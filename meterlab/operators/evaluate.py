@@ -116,6 +116,27 @@ def best_model_per_meter(meter_metrics: DataFrame) -> DataFrame:
     return best.join(wins, "model_name").select("meter_id", "model_name", "best_mae", "runner_up_mae", "meters_won")
 
 
+def compare_versions(store: DataFrame, split: DataFrame) -> DataFrame:
+    """Error of every stored version but the first, beside that of the version before it.
+
+    Compared are hours that both versions hold and whose load is known, after the meter's last
+    training hour. The versions of an hour are looked at side by side, so the store is shuffled once.
+    """
+    hour = Window.partitionBy("model_name", "meter_id", "hour").orderBy("model_ver")
+    older = F.lag(F.struct("model_ver", "pred_value")).over(hour)
+    actual = split.select("meter_id", "hour", F.col(TARGET).alias("gt"))
+    cutoffs = split.groupBy("meter_id").agg(F.max("cutoff").alias("cutoff"))
+    rows = store.withColumn("older", older).where("model_ver > 0")
+    rows = rows.join(actual, ["meter_id", "hour"], "left").join(cutoffs, "meter_id", "left")
+    after = F.col("cutoff").isNull() | (F.col("hour") > F.col("cutoff"))
+    both = (F.col("older.model_ver") == F.col("model_ver") - 1) & F.col("gt").isNotNull() & after
+    return rows.groupBy("model_name", "meter_id", "model_ver").agg(
+        F.count_if(both).alias("n_hours"),
+        F.avg(F.when(both, F.abs(F.col("gt") - F.col("older.pred_value")))).alias("mae_old"),
+        F.avg(F.when(both, F.abs(F.col("gt") - F.col("pred_value")))).alias("mae_new"),
+    )
+
+
 def model_wins(best: DataFrame) -> DataFrame:
     """How many meters each model wins."""
     return best.select("model_name", F.col("meters_won").alias("n_meters")).distinct()

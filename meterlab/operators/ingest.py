@@ -72,6 +72,22 @@ def apply_corrections(readings: DataFrame) -> DataFrame:
     return last.select("meter_id", "ts", "r.*", "n_records")
 
 
+def join_history(readings: DataFrame, text: DataFrame, exports: DataFrame) -> DataFrame:
+    """All readings, and those of text files for minutes that they lack; ``from_text`` tells which.
+
+    Of several text readings for a meter and minute the one exported last counts (ties: largest
+    ``export_id``), and within a file the last line. A reading counts whole, NULL measures included.
+    """
+    written = text.join(exports.select("export_id", "exported_at"), "export_id")
+    last = written.groupBy("meter_id", "ts").agg(
+        F.max_by(F.struct(*MEASURE_COLUMNS), F.struct("exported_at", "export_id", "line")).alias("r")
+    )
+    missing = last.join(readings.select("meter_id", "ts"), ["meter_id", "ts"], "left_anti")
+    return readings.select("meter_id", "ts", *MEASURE_COLUMNS, F.lit(False).alias("from_text")).union(
+        missing.select("meter_id", "ts", "r.*", F.lit(True))
+    )
+
+
 def quarantine_readings(raw: DataFrame) -> DataFrame:
     """Raw rows (repeats included) whose timestamp is invalid, all raw columns plus ``reason``."""
     parsed = parse_readings(raw).where(F.col("ts").isNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.functions.calendar import hour_start
@@ -25,6 +25,7 @@ def hourly_rollup(
     keys: Sequence[str] = ("meter_id",),
     expected: int = EXPECTED_MINUTES,
     min_observed: int = MIN_OBSERVED_FOR_ESTIMATE,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Roll readings up to one row per key and hour that has at least one reading.
 
@@ -32,7 +33,7 @@ def hourly_rollup(
     non-NULL minutes (NULL, not 0, when none). The full-hour estimate scales the observed sum by
     ``expected / n_nonempty_rows`` when more than ``min_observed`` minutes have active power (the
     divisor is the active-power count, not the sub-meter's own). Every reading counts, so 61
-    readings in an hour is not a full hour.
+    readings in an hour is not a full hour. ``extra`` names further aggregates to add.
     """
     n_obs = F.count("active_kw")
     aggs = [
@@ -51,5 +52,7 @@ def hourly_rollup(
         (F.count(F.lit(1)) == expected).cast("int").alias("is_full_hour"),
         (n_obs == expected).cast("int").alias("is_full_data_hour"),
     ]
-    out = readings.groupBy(*keys, hour_start(F.col("ts")).alias("hour")).agg(*aggs)
-    return out.select(*keys, *HOURLY_COLUMNS[1:])
+    out = readings.groupBy(*keys, hour_start(F.col("ts")).alias("hour")).agg(
+        *aggs, *(column.alias(name) for name, column in (extra or {}).items())
+    )
+    return out.select(*keys, *HOURLY_COLUMNS[1:], *(extra or {}))

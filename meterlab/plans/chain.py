@@ -170,7 +170,7 @@ class Chain:
             lines = I.parse_readings(export_lines(self.raw("reading_exports"))).observe(
                 read, F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("ts").isNull()).alias("bad_ts")
             )
-            rows = lines.where(F.col("ts").isNotNull()).select("export_id", "meter_id", "ts", *MEASURE_COLUMNS)
+            rows = lines.where(F.col("ts").isNotNull()).select("export_id", "line", "meter_id", "ts", *MEASURE_COLUMNS)
             table = self._stage(
                 "text_readings", lambda: rows.observe(written, F.count(F.lit(1)).alias("rows_written"))
             )

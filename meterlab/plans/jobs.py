@@ -18,12 +18,13 @@ from meterlab.operators import profile as P
 from meterlab.operators import splits as SP
 from meterlab.operators import store as S
 from meterlab.operators import drift
+from meterlab.operators.rollup import hourly_rollup
 from meterlab.plans.chain import Chain
 from meterlab.plans.incremental import IncrementalChain
 from meterlab.plans.refresh import full_refresh as run_full_refresh
 from meterlab.plans.workspace import fresh_folder
 from meterlab.streaming.jobs import StreamingChain, alert_model_predictions
-from meterlab.schemas import FEATURE_COLUMNS, STORE_COLUMNS
+from meterlab.schemas import FEATURE_COLUMNS, HOURLY_COLUMNS, STORE_COLUMNS
 
 
 #: Landed files that one increment applies, however many are waiting.
@@ -92,7 +93,19 @@ def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_readings_text(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings of the exported text files, cleaned by the rules of the landed table."""
-    return Chain.of(spark, root).text_readings()
+    return Chain.of(spark, root).text_readings().drop("line")
+
+
+def backfill_history(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly table over the readings and the older ones of exported text files, no minute twice.
+
+    ``n_text_rows`` counts an hour's readings from text files. The joined readings and the longer
+    hourly table are stored as ``history`` and ``history_hourly``, beside the readings.
+    """
+    chain = Chain.of(spark, root)
+    history = I.join_history(chain.readings(), chain.text_readings(), chain.raw("reading_exports"))
+    from_text = {"n_text_rows": F.count_if("from_text")}
+    return chain.replace("history_hourly", hourly_rollup(chain.replace("history", history), extra=from_text))
 
 
 def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -378,6 +391,12 @@ def prediction_versions(spark, root):
     return S.version_report(rows, index)
 
 
+def compare_versions(spark, root):
+    """Test error of every stored forecast version beside that of the version it replaced."""
+    chain = Chain.of(spark, root)
+    return E.compare_versions(chain.batch_versions(), chain.split())
+
+
 # -- evaluation --------------------------------------------------------------------------------
 def residuals(spark, root):
     """Errors of every prediction against the actual hourly load."""

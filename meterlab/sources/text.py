@@ -65,17 +65,17 @@ def export_lines(exports: DataFrame, sep: str = ";") -> DataFrame:
 
     ``content`` holds a file; its first line names the columns, in any order. A field that the
     header or a short line lacks is NULL. Lines end in LF or CR LF; an ending last line is no
-    further line. Null and empty files have no lines.
+    further line. Null and empty files have no lines. ``line`` numbers the lines of a file.
     """
     lines = F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n")
     files = exports.select("export_id", "meter_id", lines.alias("lines"))
     header = F.split(F.col("lines")[0], sep)
     each = files.select(
         "export_id", "meter_id", header.alias("header"),
-        F.explode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line"),
-    ).where("line is not null").withColumn("fields", F.split("line", sep))
+        F.posexplode(F.slice("lines", F.lit(2), F.size("lines"))).alias("line", "content"),
+    ).where("content is not null").withColumn("fields", F.split("content", sep))
     place = {name: F.array_position("header", F.lit(name)).cast("int") for name in TEXT_COLUMNS}
     return each.select(
-        "export_id", "meter_id",
+        "export_id", "meter_id", "line",
         *[F.get("fields", place[name] - 1).alias(column) for name, column in TEXT_COLUMNS.items()],
     )

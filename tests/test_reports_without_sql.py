@@ -5,11 +5,13 @@ from __future__ import annotations
 import bisect
 import datetime as dt
 
-from compare import duckdb_result
+from compare import assert_same, duckdb_result
 from pyspark.sql import functions as F
 
+from meterlab.operators.ingest import join_history
 from meterlab.plans import jobs
 from meterlab.plans import reference_sql as R
+from meterlab.schemas import MEASURE_COLUMNS
 
 
 def _within_rank(values: list[float], got: float, q: float, tol: float = 0.01) -> bool:
@@ -23,6 +25,30 @@ def _within_rank(values: list[float], got: float, q: float, tol: float = 0.01) -
     return lo - tol * n <= target <= hi + tol * n
 
 
+def test_history_adds_only_minutes_that_readings_lack(spark, sf001):
+    hourly = jobs.build_hourly(spark, sf001)
+    longer = jobs.backfill_history(spark, sf001)
+    same = longer.where("n_text_rows = 0").drop("n_text_rows")
+    keys = ["meter_id", "hour"]
+    assert longer.count() > hourly.count() and hourly.join(longer, keys, "left_anti").isEmpty()
+    assert_same(same, hourly.join(same.select(keys), keys, "left_semi").toPandas())
+
+
+def test_history_takes_the_last_line_of_the_last_export(spark):
+    """Made-up readings: minute 1 is known, minute 2 stands in two files and twice in the later one."""
+    def at(minute):
+        return dt.datetime(2024, 2, 5, 10, minute)
+
+    fields = "meter_id long, ts timestamp_ntz, active_kw double"
+    others = {c: F.lit(None).cast("double") for c in MEASURE_COLUMNS[1:]}
+    known = spark.createDataFrame([(7, at(1), None), (7, at(1), 1.0)], fields).withColumns(others)
+    lines = [(1, 0, 7, at(2), 5.0), (2, 0, 7, at(2), 6.0), (2, 1, 7, at(2), None), (1, 1, 7, at(1), 8.0), (3, 0, 7, at(3), 9.0)]
+    text = spark.createDataFrame(lines, f"export_id long, line int, {fields}").withColumns(others)
+    exports = spark.createDataFrame([(i, at(i)) for i in (1, 2, 3)], "export_id long, exported_at timestamp_ntz")
+    got = {(r.ts.minute, r.active_kw, r.from_text) for r in join_history(known, text, exports).collect()}
+    assert got == {(1, None, False), (1, 1.0, False), (2, None, True), (3, 9.0, True)}
+
+
 def test_describe_target_approx(spark, sf001):
     exact = {r.meter_id: r for r in jobs.describe_target(spark, sf001).collect()}
     approx = {r.meter_id: r for r in jobs.describe_target_approx(spark, sf001).collect()}
