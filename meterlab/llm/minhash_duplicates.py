@@ -8,11 +8,7 @@ one of its parts left out each time. All pairs within that distance share a key.
 85 per cent similar shares none with a probability below 1 in 10 million.
 
 Documents with equal sets of shingles are one class and take part once. Classes that share a key
-gather around the smallest of them, in parts of bounded size, and each part compares the whole sets.
-Only groups of several parts that these comparisons leave divided are compared part by part as well.
-Near copies of one text are united by the first comparison, so this is left to large groups of
-texts that are alike but not near-duplicates; its cost grows with the square of such a group, spread
-over many tasks.
+gather around the smallest of them, and their whole sets are compared (see ``set_groups``).
 """
 
 from __future__ import annotations
@@ -24,21 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.llm.components import connected_components
-from meterlab.llm.near_duplicates import set_classes, shingle_sets
+from meterlab.llm.set_groups import name_components, set_classes, shingle_sets, shingles_of, unite_groups
 from meterlab.llm.words import mixed, text_slices
 
 PARTS = 32
 CHUNKS = 8
 PER_CHUNK = PARTS // CHUNKS
-#: Classes of one group that a task compares with each other.
-GROUP = 512
-#: Shingles compared at a time.
-COLUMNS = 4096
-#: Up to so many ids of 8 bytes each are sent to all executors.
-SENT_IDS = 1_000_000
-#: Copies of one text are looked up in so many groups.
-SALTS = 16
 
 _SEEDS = mixed(np.arange(1, PARTS + 1, dtype=np.uint64))
 _FACTORS = mixed(_SEEDS) | np.uint64(1)
@@ -61,51 +48,6 @@ def lookup_keys(parts: np.ndarray) -> np.ndarray:
     return mixed(keys).reshape(len(parts), PARTS).view(np.int64)
 
 
-def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which sets have a Jaccard similarity of at least ``percent`` per cent with which."""
-    size = np.array([len(values) for values in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(sets)), size)
-    common = np.cumsum(count > 1) - 1
-    row, column = row[count[column] > 1], common[column[count[column] > 1]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    shared = np.zeros((len(sets), len(sets)), np.int64)
-    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        a, b = np.searchsorted(column, [begin, begin + COLUMNS])
-        held = np.zeros((len(sets), COLUMNS), np.float32)
-        held[row[a:b], column[a:b] - begin] = 1
-        shared += (held @ held.T).astype(np.int64)
-    np.fill_diagonal(shared, size)
-    return 100 * shared >= percent * (size[:, None] + size - shared)
-
-
-def unite(linked: np.ndarray) -> np.ndarray:
-    """The smallest row that links lead to from each row of a symmetric table."""
-    label = np.arange(len(linked))
-    while True:
-        least = np.where(linked, label, len(label)).min(axis=1)
-        least = least[least]
-        if (least == label).all():
-            return label
-        label = least
-
-
-def _compare(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links a, b that unite the similar classes of each group, at most one for each class.
-
-    ``groups`` has the columns group, part and class; what stands in one part is compared.
-    """
-
-    def run(rows: pa.Table) -> pa.Table:
-        classes = np.asarray(rows["class"])
-        label = unite(similar_sets([np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()], percent))
-        hung = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"a": classes[hung], "b": classes[label[hung]]})
-
-    return groups.join(sets, "class").groupBy("group", "part").applyInArrow(run, "a long, b long")
-
-
 def _describe(texts: DataFrame) -> DataFrame:
     """Class, size and lookup keys of each text's set of shingles."""
 
@@ -136,23 +78,6 @@ def _keys(classes: DataFrame) -> DataFrame:
     return classes.select("class", "signature").mapInArrow(run, "class long, key long")
 
 
-def _sets(texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """Shingles of the sets of some documents, once for each class."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in text_slices(batch.column(0)):
-                _, text, shingles = shingle_sets(part)
-                size, classes = set_classes(shingles, text, len(part))
-                packed = [x.tobytes() for x in np.split(shingles, np.cumsum(size)[:-1])]
-                yield pa.RecordBatch.from_arrays([pa.array(classes), pa.array(packed, pa.binary())], ["class", "shingles"])
-
-    few = docs.count() <= SENT_IDS
-    docs = docs.withColumnRenamed("doc", "chosen")
-    held = texts.join(F.broadcast(docs) if few else docs, F.col("doc").eqNullSafe(F.col("chosen")), "left_semi")
-    return held.select("text").mapInArrow(run, "class long, shingles binary").dropDuplicates(["class"])
-
-
 def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", percent: int = 85) -> DataFrame:
     """``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -167,38 +92,15 @@ def find_near_duplicates(docs: DataFrame, id_column: str = "doc_id", percent: in
         raise ValueError("the signatures find similarities of 85 per cent and more")
     texts = docs.select(F.col(id_column).alias("doc"), "text")
     described = _describe(texts).checkpoint()
-    classes = described.where("size > 0").groupBy("class").agg(
-        F.min("doc").alias("doc"), F.count("*").alias("copies"), F.min("signature").alias("signature")
-    ).checkpoint()
-
+    classes = described.where("size > 0").groupBy("class").agg(F.min("signature").alias("signature"))
     keys = _keys(classes)
     groups = keys.groupBy("key").agg(F.min("class").alias("group"), F.max("class").alias("last"))
     members = keys.join(groups.where("group < last"), "key").select("group", "class").distinct().checkpoint()
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    members = members.join(sizes, "group").withColumn("part", F.pmod(F.xxhash64("class"), "parts")).checkpoint()
-    leaders = members.where("class = group").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
-    around = members.where("class <> group").union(leaders.select(members.columns))
-    sets = _sets(texts, members.select("class").distinct().join(classes, "class").select("doc")).checkpoint()
-    links = _compare(around, sets, percent).checkpoint()
-
-    large = members.where("parts > 1").join(connected_components(links), F.col("class") == F.col("vertex"), "left")
-    divided = large.groupBy("group").agg(F.count_distinct(F.coalesce("component", "class")).alias("n")).where("n > 1")
-    other = F.explode(F.expr("filter(sequence(0, parts - 1), other -> other <> part)"))
-    pairs = members.join(divided, "group").select("group", "class", "part", "parts", other.alias("other"))
-    pairs = pairs.select("group", F.expr("least(part, other) * parts + greatest(part, other)").alias("part"), "class")
-    links = links.union(_compare(pairs, sets, percent))
-
-    found = connected_components(links)
-    united = classes.join(found, classes["class"] == found["vertex"], "left").where("copies > 1 or vertex is not null")
-    united = united.select("class", "doc", F.coalesce("component", "class").alias("component"))
-    smallest = united.groupBy("component").agg(F.min("doc").alias("component_id"))
-    # One text may have very many copies, so they are looked up in several groups.
-    names = united.join(smallest, "component").select("class", "component_id", F.explode(F.expr(f"sequence(0, {SALTS - 1})")).alias("salt"))
-    salted = described.withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(SALTS)).cast("int"))
-    component = F.coalesce("component_id", "doc")
-    return salted.join(names, ["class", "salt"], "left").select(
+    links = unite_groups(members, shingles_of(texts, described, members), percent)
+    component = F.col("component_id")
+    return name_components(described, links).select(
         F.col("doc").alias(id_column),
         F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
+        component,
         component.eqNullSafe(F.col("doc")).alias("kept"),
     )

@@ -4,11 +4,8 @@ All shingles have one global order, rare ones first. Two similar sets must share
 the first fifth of each, so only documents that do are compared. The order is cut into fragments:
 the overlap of a pair is counted in each fragment by itself, and the counts are summed per pair.
 
-Documents with equal sets are one class and are compared once. Among the classes that share a
-shingle, each is first compared with one of them, the leader. Two similar classes that are not both
-similar to their leader must differ from it in a common shingle: were their differences disjoint,
-the leader would lie between them and be similar to both. So the second comparison takes only
-classes that share such a difference, and a large group of loosely related texts has few of them.
+Documents with equal sets are one class and are compared once. Classes that share such a shingle
+gather around one of them, and their whole sets are compared (see ``set_groups``).
 """
 
 from __future__ import annotations
@@ -20,49 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.llm.components import connected_components
 from meterlab.llm.postings import FIELDS, bucket_count, gather, scatter
-from meterlab.llm.words import Words, mixed, span_hashes, split_words, text_slices, window_hashes
+from meterlab.llm.set_groups import name_components, set_classes, shingle_sets, shingles_of, unite_groups
+from meterlab.llm.words import text_slices
 
-SHINGLE = 5
 #: Shingles fall into this many slots, which are ordered by how often their shingles occur.
 SLOTS = 1 << 16
-DOC_SLOTS = 1 << 22
-#: The global order is cut into this many fragments.
-FRAGMENTS = 4
-
-
-def shingle_sets(texts: pa.Array, order: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Distinct shingles of each text in global order, the text of each, and their plain hashes.
-
-    A text of one to four words has its whole word sequence as its only shingle. ``order`` ranks
-    the slots, and its rank replaces the slot in a shingle's number; without it the order is that
-    of the hashes.
-    """
-    words: Words = split_words(texts)
-    hashes = words.hashes(fold_case=True)
-    start, shingles = window_hashes(words, hashes, SHINGLE)
-    short = np.flatnonzero((words.count > 0) & (words.count < SHINGLE))
-    whole = span_hashes(hashes, words.first[short], words.first[short + 1])
-    hashes, text = np.append(shingles, whole), np.append(words.text[start], short)
-    shingles = hashes
-    if order is not None:
-        slot = (shingles >> np.uint64(48)).astype(np.int64)
-        shingles = order[slot] << np.uint64(48) | shingles & np.uint64((1 << 48) - 1)
-    place = np.lexsort((shingles, text))
-    shingles, text, hashes = shingles[place], text[place], hashes[place]
-    new = np.ones(len(text), bool)
-    new[1:] = (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1])
-    return shingles[new], text[new], hashes[new]
-
-
-def set_classes(hashes: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size of each text's set and a number that equal sets share."""
-    size = np.bincount(text, minlength=texts)
-    first = np.concatenate([[0], np.cumsum(size)])
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(mixed(hashes + np.uint64(1)), out=sums[1:])
-    return size, mixed(sums[first[1:]] - sums[first[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
 def _shared(packed: DataFrame, percent: int) -> DataFrame:
@@ -115,109 +75,6 @@ def _shared_prefixes(texts: DataFrame, order: np.ndarray, percent: int, buckets:
     return shared.where("place <= size div 5").drop("place").join(able, "class")
 
 
-def _only(texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The texts of some documents, with their classes.
-
-    A table of 2^22 bits, of one size for any corpus, holds back most other texts before the join.
-    """
-    slot = F.pmod(F.xxhash64("doc"), F.lit(DOC_SLOTS)).cast("int")
-    wanted = np.zeros(DOC_SLOTS, bool)
-    for row in docs.select(slot.alias("slot")).distinct().toLocalIterator():
-        wanted[row["slot"]] = True
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(wanted[np.asarray(batch.column(2))])).select(["doc", "text"])
-
-    held = texts.withColumn("slot", slot).mapInArrow(run, texts.schema)
-    return held.join(docs, "doc")
-
-
-def _fragments(texts: DataFrame, order: np.ndarray) -> DataFrame:
-    """Shingles of each class's set by fragment of the global order."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin, part in text_slices(batch.column(1)):
-                shingles, text, _ = shingle_sets(part, order)
-                fragment = (shingles >> np.uint64(48)).astype(np.int64) * FRAGMENTS // SLOTS
-                cuts = np.flatnonzero(np.diff(text * FRAGMENTS + fragment, prepend=-1, append=-1))
-                classes = np.asarray(batch.column(0).slice(begin, len(part)))
-                packed = [shingles[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
-                columns = [classes[text[cuts[:-1]]], fragment[cuts[:-1]], pa.array(packed, pa.binary())]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["class", "fragment", "part"])
-
-    return texts.select("class", "text").mapInArrow(run, "class long, fragment long, part binary")
-
-
-def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Those pairs of classes whose Jaccard similarity is at least ``percent`` per cent.
-
-    ``pairs`` has the classes a and b and the sizes of their sets.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ones, others = (batch.column(i).to_pylist() for i in (5, 6))
-            shared = [
-                len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-                for x, y in zip(ones, others, strict=True)
-            ]
-            names = ["a", "b", "size_a", "size_b", "fragment", "shared"]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(shared, pa.int64())], names)
-
-    one = fragments.select(F.col("class").alias("a"), "fragment", F.col("part").alias("part_a"))
-    other = fragments.select(F.col("class").alias("b"), "fragment", F.col("part").alias("part_b"))
-    both = pairs.join(one, "a").join(other, ["b", "fragment"])
-    both = both.select("a", "b", "size_a", "size_b", "fragment", "part_a", "part_b")
-    fields = "a long, b long, size_a long, size_b long, fragment long, shared long"
-    # A document that occurs twice has its fragments twice, with equal counts.
-    partial = both.mapInArrow(count, fields).distinct()
-    summed = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
-    union = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return summed.where(100 * F.col("shared") >= percent * union).select("a", "b")
-
-
-def _shared_differences(spokes: DataFrame, fragments: DataFrame, percent: int, buckets: int) -> DataFrame:
-    """Differences from a leader that another class of comparable size has from the same leader.
-
-    ``spokes`` has the columns leader, class and size. A difference is a shingle that only one of
-    the two has; its number stands for the leader as well. Similar sets differ in at most a quarter
-    of the smaller one's size, so in global order their first common difference stands within a
-    quarter of either size, and the rest is left out.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leader, classes, size = (np.asarray(batch.column(i)) for i in range(3))
-            ones, others = (batch.column(i).to_pylist() for i in (3, 4))
-            apart = [np.empty(0, np.uint64)]
-            for x, y, n in zip(ones, others, size, strict=True):
-                sets = (np.frombuffer(b"".join(parts), np.uint64) for parts in (x, y))
-                apart.append(np.setxor1d(*sets, assume_unique=True)[: n // 4 + 1])
-            count = np.array([len(values) for values in apart[1:]], np.int64)
-            row = np.repeat(np.arange(len(count)), count)
-            place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            keys = mixed(np.concatenate(apart) ^ mixed(leader.view(np.uint64))[row])
-            if len(row):
-                yield from scatter(keys, place, row, classes, size, buckets, short=True)
-
-    # A document that occurs twice has its fragments twice.
-    parts = F.sort_array(F.collect_set(F.struct("fragment", "part")))["part"]
-    whole = fragments.groupBy("class").agg(parts.alias("parts"))
-    leaders = whole.select(F.col("class").alias("leader"), F.col("parts").alias("leader_parts"))
-    both = spokes.join(whole, "class").join(leaders, "leader")
-    packed = both.select("leader", "class", "size", "parts", "leader_parts").mapInArrow(run, FIELDS)
-    return _shared(packed, percent)
-
-
-def _comparable(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs whose set sizes and lone shingles allow the similarity."""
-    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    near = (100 * small >= percent * large) & (4 * (F.col("lone_a") + F.col("lone_b")) <= small)
-    return pairs.where((F.col("a") != F.col("b")) & near).select("a", "b", "size_a", "size_b").distinct()
-
-
 def _slot_order(counts: DataFrame) -> np.ndarray:
     """Rank of each slot, the rarest first."""
     total = np.zeros(SLOTS, np.int64)
@@ -264,47 +121,11 @@ def link_near_duplicates(docs: DataFrame, id_column: str = "doc_id", percent: in
     sets = described.where("slots is null").select("doc", "class", "size")
 
     buckets = bucket_count(texts)
-    members = _shared_prefixes(texts, order, percent, buckets).checkpoint()
-    leaders = members.groupBy("shingle").agg(F.min(F.struct("lone", "class", "size")).alias("leader"))
-    stars = members.join(leaders, "shingle").select(
-        F.col("class").alias("a"), F.col("leader.class").alias("b"),
-        F.col("size").alias("size_a"), F.col("leader.size").alias("size_b"),
-        F.col("lone").alias("lone_a"), F.col("leader.lone").alias("lone_b"),
-    )
-    chosen = sets.join(members.select("class").distinct(), "class").groupBy("class").agg(F.min("doc").alias("doc"))
-    fragments = _fragments(_only(texts, chosen), order).checkpoint()
-    links = similar_pairs(_comparable(stars, percent), fragments, percent).checkpoint()
-    found = connected_components(links)
-
-    label = F.coalesce("component", "class")
-    labelled = members.join(found, members["class"] == found["vertex"], "left").withColumn("label", label)
-    mixed_shingles = labelled.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-    open_shingles = mixed_shingles.where("least < most").join(leaders, "shingle")
-    spokes = labelled.join(open_shingles, "shingle").withColumn("leader", F.col("leader.class"))
-    spokes = spokes.where("class <> leader").select("leader", "class", "size").distinct()
-    labels = labelled.select("class", "lone", "label").distinct()
-    apart = _shared_differences(spokes, fragments, percent, buckets).join(labels, "class").checkpoint()
-    split = apart.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-    apart = apart.join(split.where("least < most").select("shingle"), "shingle")
-    one, other = (
-        apart.withColumnsRenamed({c: f"{c}_{side}" for c in ("class", "size", "lone", "label", "place")})
-        for side in ("a", "b")
-    )
-    # The differences before the first common one are not shared. So one of the two places lies
-    # within an eighth of the size; a pair with two such places is taken once.
-    allowed = (
-        "label_a <> label_b and (class_a < class_b or 8 * place_b > size_b)"
-        " and 4 * (place_a + place_b) <= least(size_a, size_b)"
-    )
-    across = one.where("8 * place_a <= size_a").join(other, "shingle").where(allowed)
-    across = across.withColumnsRenamed({"class_a": "a", "class_b": "b"})
-    more = similar_pairs(_comparable(across, percent), fragments, percent)
-    found = connected_components(links.union(more))
-
-    classes = sets.join(found, sets["class"] == found["vertex"], "left").withColumn("label", label)
-    smallest = classes.where("size > 0").groupBy("label").agg(F.min("doc").alias("smallest"))
-    return classes.join(smallest, "label", "left").select(
-        F.col("doc").alias(id_column),
-        F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc")).alias("component_id"),
+    shared = _shared_prefixes(texts, order, percent, buckets).checkpoint()
+    leaders = shared.groupBy("shingle").agg(F.min(F.struct("lone", "class")).alias("leader"))
+    members = shared.join(leaders, "shingle").select(F.col("leader.class").alias("group"), "class").distinct()
+    members = members.checkpoint()
+    links = unite_groups(members, shingles_of(texts, sets, members, order), percent)
+    return name_components(sets, links).select(
+        F.col("doc").alias(id_column), F.col("size").alias("n_shingles"), "component_id"
     )

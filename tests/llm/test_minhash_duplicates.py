@@ -8,7 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from meterlab.llm import minhash_duplicates
+from meterlab.llm import set_groups
 from meterlab.llm.minhash_duplicates import find_near_duplicates, lookup_keys
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -37,7 +37,7 @@ def test_groups_equal_a_comparison_of_all_pairs(corpus, texts):
 
 
 def test_large_groups_of_related_texts_are_compared_part_by_part(spark, monkeypatch):
-    monkeypatch.setattr(minhash_duplicates, "GROUP", 8)
+    monkeypatch.setattr(set_groups, "GROUP", 8)
     rng = random.Random(4)
     words = [f"w{i}" for i in range(400)]
     base, rows = words[:120], []
