@@ -76,6 +76,16 @@ def gather(table: pa.Table, short: bool = False) -> tuple[np.ndarray, np.ndarray
     return joined("hashes", np.uint32 if short else np.uint64), joined("places", np.int32), keys, docs
 
 
+def pack_places(keys: np.ndarray, places: np.ndarray, buckets: int) -> pa.Table:
+    """Places of texts, given by their keys, packed by the bucket of each key."""
+    names, text = np.unique(keys, return_inverse=True)
+    order = np.argsort(text, kind="stable")
+    none = np.zeros(0, np.uint64)
+    types = [pa.int32(), *[pa.binary()] * (len(_NAMES) - 1)]
+    schema = pa.schema(list(zip(_NAMES, types, strict=True)))
+    return pa.Table.from_batches(scatter(none, places[order], text[order], names, names, buckets), schema)
+
+
 def places_by_key(keys: np.ndarray, places: np.ndarray, name: str = "places") -> pa.Table:
     """One row per key with its places, packed."""
     order = np.argsort(keys, kind="stable")

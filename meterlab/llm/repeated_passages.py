@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.llm.batches import add_text_columns
-from meterlab.llm.postings import FIELDS, bucket_count, gather, places_by_key, scatter
+from meterlab.llm.postings import FIELDS, bucket_count, gather, pack_places, places_by_key, scatter
 from meterlab.llm.words import covered, split_words, text_slices, window_hashes
 
 WINDOW, PERIOD, COVER = 13, 7, (0, 1, 3)
@@ -26,9 +26,9 @@ ANCHOR = WINDOW - PERIOD + 1
 _NO_ID = np.iinfo(np.int64).max
 
 
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and place of every packed place in an array of lists of them."""
-    packed = [b"".join(row or ()) for row in lists.to_pylist()]
+def _flat(places: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and place of every place in an array of packed places."""
+    packed = [row or b"" for row in places.to_pylist()]
     sizes = np.array([len(row) // 4 for row in packed], int)
     return np.repeat(np.arange(len(packed)), sizes), np.frombuffer(b"".join(packed), np.int32)
 
@@ -80,8 +80,11 @@ def _extremes(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return least, most
 
 
-def _repeats(postings: DataFrame, shared: bool) -> DataFrame:
-    """Places by key whose hash a smaller id holds, or with ``shared`` any other id."""
+def _repeats(postings: DataFrame, buckets: int, shared: bool) -> DataFrame:
+    """Places by key whose hash a smaller id holds, or with ``shared`` any other id.
+
+    A bucket's places go back packed by the bucket of their text, not as a row for each text.
+    """
 
     def resolve(table: pa.Table) -> pa.Table:
         asked = pc.greater(pc.binary_length(table["hashes"]), 0)
@@ -89,10 +92,14 @@ def _repeats(postings: DataFrame, shared: bool) -> DataFrame:
         _, known_places, known_keys, _ = gather(table.filter(pc.invert(asked)))
         least, most = _extremes(hashes, docs)
         found = (most > least) if shared else (docs > least)
-        return places_by_key(np.append(keys[found], known_keys), np.append(places[found], known_places))
+        return pack_places(np.append(keys[found], known_keys), np.append(places[found], known_places), buckets)
+
+    def unpack(table: pa.Table) -> pa.Table:
+        _, places, keys, _ = gather(table)
+        return places_by_key(keys, places)
 
-    found = postings.groupBy("bucket").applyInArrow(resolve, "key long, places binary")
-    return found.groupBy("key").agg(F.collect_list("places").alias("places"))
+    found = postings.groupBy("bucket").applyInArrow(resolve, FIELDS)
+    return found.groupBy("bucket").applyInArrow(unpack, "key long, places binary")
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -108,9 +115,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> Data
     )
     buckets = bucket_count(texts)
     dealt = texts.repartition("key")
-    anchors = _repeats(_postings(texts, buckets, extend=False), shared=True)
+    anchors = _repeats(_postings(texts, buckets, extend=False), buckets, shared=True)
     windows = _postings(dealt.join(anchors, "key"), buckets, extend=True)
-    repeats = _repeats(windows, shared=False)
+    repeats = _repeats(windows, buckets, shared=False)
 
     def compute(part: pa.Array, places: pa.Array) -> list:
         words = split_words(part)
