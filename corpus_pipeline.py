@@ -18,23 +18,30 @@ from meterlab.llm.personal_data import remove_personal_data
 from meterlab.llm.queries import vocabulary
 
 
+#: Up to so many ids of 8 bytes each are sent to all executors, and then no text is shuffled.
+SENT_IDS = 4_000_000
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ids are not in ``dropped``."""
+    ids = dropped.select("doc_id").distinct().checkpoint()
+    few = ids.count() <= SENT_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are too short, too repetitive or outside their language's perplexity band."""
-    rejected = judge_quality(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, judge_quality(docs).where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    later = link_near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, link_near_duplicates(docs).where("component_id < doc_id"))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a test item."""
-    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
-    holding = find_benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(holding, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, find_benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
