@@ -3,8 +3,9 @@
 Each page is cut into blocks of text; menus, footers, adverts and the like are left out by their
 markup. All other lines are compared: the pages of a host stand in the order of their URL paths, each
 is aligned with the nearest page of other content by their longest common subsequence, and lines that
-both share are deleted as boilerplate. Lines that markup names as the article go only if they are the
-smaller part of it; pages that share most of their articles are versions of one text.
+both share are deleted as boilerplate. Sentences that markup names as the article always stay; other
+lines of the article go only if they are the smaller part of it, as pages that share most of their
+articles are versions of one text.
 """
 
 from __future__ import annotations
@@ -17,10 +18,14 @@ from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+#: Order of the pages.
+KEY = ["host", "path", "url", "page"]
+#: The end of a sentence.
+SENTENCE = re.compile(r"""[.!?…。！？]["'”’»)\]]*$""")
 #: Elements without text of their own, with all they hold.
 _HIDDEN = "script|style|noscript|template|svg|iframe|object|textarea|title"
 _TOKEN = re.compile(
@@ -113,8 +118,11 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 
 
 def main_text(lines: list[str], article: list[bool], other: list[str] | None) -> str:
-    """The lines of a page without those that it shares with another page."""
-    cut = shared_lines(lines, other or [])
+    """The lines of a page without those that it shares with another page.
+
+    A sentence inside the article is text, whoever else has it, and stays.
+    """
+    cut = {i for i in shared_lines(lines, other or []) if not (article[i] and SENTENCE.search(lines[i]))}
     inside = {i for i, kept in enumerate(article) if kept}
     if 2 * sum(len(lines[i]) for i in cut & inside) >= sum(len(lines[i]) for i in inside):
         cut -= inside
@@ -122,21 +130,22 @@ def main_text(lines: list[str], article: list[bool], other: list[str] | None) ->
 
 
 def _split_pages(pages: DataFrame) -> DataFrame:
-    """Lines of each page, and whether markup names them as the article."""
+    """Lines of each page in place of its html, and whether markup names them as the article."""
+    columns = pages.columns
+    names = [*(name for name in columns if name != "html"), "lines", "article"]
+    fields = [f"{name} {pages.schema[name].dataType.simpleString()}" for name in names[:-2]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 rows = batch.slice(begin, 500)
-                found = [page_blocks(page or "") for page in rows.column(2).to_pylist()]
+                found = [page_blocks(page or "") for page in rows.column(columns.index("html")).to_pylist()]
                 lines = pa.array([[line for line, _ in blocks] for blocks in found], pa.list_(pa.string()))
                 article = pa.array([[kept for _, kept in blocks] for blocks in found], pa.list_(pa.bool_()))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns[:2], lines, article], names=["page", "url", "lines", "article"]
-                )
+                kept = [rows.column(columns.index(name)) for name in names[:-2]]
+                yield pa.RecordBatch.from_arrays([*kept, lines, article], names=names)
 
-    page = pages.schema["page"].dataType.simpleString()
-    return pages.mapInArrow(run, f"page {page}, url string, lines array<string>, article array<boolean>")
+    return pages.mapInArrow(run, ", ".join([*fields, "lines array<string>", "article array<boolean>"]))
 
 
 class Run(NamedTuple):
@@ -153,7 +162,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
     run = None
     for batch in batches:
         for part, host, lines, path, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if run is None or (host, lines) != (run.host, run.lines):
+            if run is None or (part, host, lines) != (run.part, run.host, run.lines):
                 if run:
                     yield run
                 run = Run(part, host, lines, path, [])
@@ -162,35 +171,38 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
         yield run
 
 
-def _carried(ordered: DataFrame) -> dict[tuple[int, str], tuple[Run | None, Run | None]]:
+def _parts(keys: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Cut the pages, given by host, path, url and page, into ranges of equal size.
+
+    Returns the first and last page of each host in each part, and the first key of each part. Only
+    addresses are sorted here, not pages.
+    """
+    part = F.spark_partition_id().alias("part")
+    placed = keys.repartitionByRange(*KEY).select(part, *KEY)
+    key = F.struct(*KEY)
+    edges = placed.groupBy("part", "host").agg(F.min(key).alias("first"), F.max(key).alias("last")).checkpoint()
+    starts = edges.groupBy("part").agg(F.min("first").alias("first")).orderBy("part").select("part", "first.*").collect()
+    return edges, starts
+
+
+def _carried(pages: DataFrame, edges: DataFrame, starts: list[Row]) -> dict[tuple[int, str], tuple[Run | None, Run | None]]:
     """For each part of a host in several parts, the nearest other pages before and after that part.
 
-    At most two hosts of a part go on in others, and only their outer pages are gathered.
+    At most two hosts of a part go on in others, and only their outer pages are read.
     """
-    text = pa.list_(pa.string())
-    schema = pa.schema([("part", pa.int32()), ("host", pa.string()), ("lines", text), ("path", pa.string()), ("last", pa.bool_())])
-
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[Run, Run]] = []
-        for run in _runs(batches):
-            if found and found[-1][0].host == run.host:
-                found[-1] = found[-1][0], run
-            else:
-                found = [*found[:1], (run, run)]
-        rows = [run[:4] + (bool(last),) for pair in found for last, run in enumerate(pair)]
-        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema=schema)
-
-    fields = "part int, host string, lines array<string>, path string, last boolean"
-    found = ordered.select("part", "host", "lines", "path").mapInArrow(edges, fields).checkpoint()
-    several = found.groupBy("host").agg(F.countDistinct("part").alias("parts")).where("parts > 1").select("host")
-    rows = found.join(several, "host").select(found.columns).orderBy("host", "part", "last").toLocalIterator()
+    several = edges.groupBy("host").agg(F.countDistinct("part").alias("parts")).where("parts > 1").select("host")
+    outer = edges.join(several, "host").select("part", F.explode(F.array("first", "last")).alias("key")).select("part", "key.*")
+    wanted = F.broadcast(outer.select("page").distinct())  # up to four pages for each part
+    lines = {row["page"]: row["lines"] for row in _split_pages(pages.join(wanted, "page", "left_semi")).toLocalIterator()}
+    number = {row["part"]: i for i, row in enumerate(starts)}
+    rows = sorted(outer.collect(), key=lambda row: (row["host"], row["part"]))
     carried = {}
-    for host, group in groupby((Run(*row[:4], []) for row in rows), lambda run: run.host):
-        pages = list(group)
-        for i in range(0, len(pages), 2):
-            before = next((pages[k] for k in range(i - 1, -1, -1) if pages[k].lines != pages[i].lines), None)
-            after = next((page for page in islice(pages, i + 2, None) if page.lines != pages[i + 1].lines), None)
-            carried[pages[i].part, host] = before, after
+    for host, group in groupby(rows, lambda row: row["host"]):
+        found = [Run(number[row["part"]], host, lines.get(row["page"], []), row["path"], []) for row in group]
+        for i in range(0, len(found), 2):
+            before = next((found[k] for k in range(i - 1, -1, -1) if found[k].lines != found[i].lines), None)
+            after = next((page for page in islice(found, i + 2, None) if page.lines != found[i + 1].lines), None)
+            carried[found[i].part, host] = before, after
     return carried
 
 
@@ -211,11 +223,14 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame
     named = pages.select(F.col(id_column).alias("page"), F.col("url").cast("string"), "html")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     path = F.coalesce(F.regexp_extract("url", r"^\w+://[^/?#]*([^?#]*)", 1), F.lit(""))
-    parts = _split_pages(named).withColumns({"host": host, "path": path})
-    order = ["host", "path", "url", "page"]
-    ordered = parts.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = ordered.select(F.spark_partition_id().alias("part"), "host", "lines", "path", "page", "url", "article").checkpoint()
-    carried = _carried(ordered)
+    named = named.withColumns({"host": host, "path": path})
+    edges, starts = _parts(named.select(*KEY))
+    carried = _carried(named, edges, starts)
+    kinds = {name: named.schema[name].dataType for name in KEY}
+    bounds = F.array(*(F.struct(*(F.lit(row[name]).cast(kinds[name]).alias(name) for name in KEY)) for row in starts[1:]))
+    part = F.size(F.filter(bounds, lambda start: start <= F.struct(*KEY))) if len(starts) > 1 else F.lit(0)
+    dealt = _split_pages(named.withColumn("part", part)).repartitionById(max(1, len(starts)), "part")
+    ordered = dealt.sortWithinPartitions("part", *KEY).select("part", "host", "lines", "path", "page", "url", "article")
     page = named.schema["page"].dataType
     types = [to_arrow_type(page), pa.string(), pa.string(), pa.int64()]
 
@@ -230,7 +245,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame
             if current:
                 outer = carried.get((current.part, current.host), (None, None))
                 sides = [
-                    run if run and run.host == current.host else edge
+                    run if run and (run.part, run.host) == (current.part, current.host) else edge
                     for run, edge in zip((before, following), outer, strict=True)
                 ]
                 near = _nearest(current, sides)
