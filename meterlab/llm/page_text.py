@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from meterlab.llm.postings import bucket_count
+
 #: Order of the pages.
 KEY = ["host", "path", "url", "page"]
 #: The end of a sentence.
@@ -171,14 +173,14 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Run]:
         yield run
 
 
-def _parts(keys: DataFrame) -> tuple[DataFrame, list[Row]]:
+def _parts(keys: DataFrame, parts: int) -> tuple[DataFrame, list[Row]]:
     """Cut the pages, given by host, path, url and page, into ranges of equal size.
 
     Returns the first and last page of each host in each part, and the first key of each part. Only
-    addresses are sorted here, not pages.
+    addresses are sorted here, not pages. The number of parts follows the size of all pages.
     """
     part = F.spark_partition_id().alias("part")
-    placed = keys.repartitionByRange(*KEY).select(part, *KEY)
+    placed = keys.repartitionByRange(parts, *KEY).select(part, *KEY)
     key = F.struct(*KEY)
     edges = placed.groupBy("part", "host").agg(F.min(key).alias("first"), F.max(key).alias("last")).checkpoint()
     starts = edges.groupBy("part").agg(F.min("first").alias("first")).orderBy("part").select("part", "first.*").collect()
@@ -224,7 +226,7 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     path = F.coalesce(F.regexp_extract("url", r"^\w+://[^/?#]*([^?#]*)", 1), F.lit(""))
     named = named.withColumns({"host": host, "path": path})
-    edges, starts = _parts(named.select(*KEY))
+    edges, starts = _parts(named.select(*KEY), bucket_count(named, "html"))
     carried = _carried(named, edges, starts)
     kinds = {name: named.schema[name].dataType for name in KEY}
     bounds = F.array(*(F.struct(*(F.lit(row[name]).cast(kinds[name]).alias(name) for name in KEY)) for row in starts[1:]))
