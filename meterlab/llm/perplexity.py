@@ -1,129 +1,152 @@
 """Quality rules: word statistics of each text and perplexity bands of each language.
 
-The language model is an n-gram model over characters with modified Kneser-Ney smoothing. Letters
-are folded to lower case and every byte falls into one of 64 symbol classes, so that a trigram
-packs into 18 bits. Spark counts the trigrams of all texts by language; each language's model is
-then a pair of arrays, sorted trigram keys and their log probabilities, of at most 3 MB whatever
-the corpus size. A text is rejected when its perplexity lies outside its language's band.
+The language model predicts each byte from the four before it, with modified Kneser-Ney smoothing.
+Spark counts the five-byte grams of all texts by language and smooths them with joins and windows
+whose groups hold at most 256 rows, one for each byte. A gram that only one text holds counts as
+unseen: a text must not vouch for itself. The finished model is a pair of arrays for each language,
+sorted grams and their log probabilities. It grows with the corpus, and texts are scored against
+as much of it at a time as a worker holds. A text is rejected when its perplexity lies outside
+its language's band.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.llm.batches import add_text_columns
 from meterlab.llm.words import Words, covered, span_hashes, split_words, text_bytes, text_slices
 from meterlab.llm.words import window_hashes
 
-SYMBOLS = 64
-TRIGRAMS = SYMBOLS**3
-#: Languages whose models are sent to the workers together; others follow in further passes.
-MODELS_PER_PASS = 64
+#: Bytes in a gram.
+ORDER = 5
+#: Grams of the model that texts are scored against at a time, of 12 bytes each.
+GRAMS_PER_PASS = 4_000_000
+#: Different grams that a task counts before it passes them on.
+COUNTED_GRAMS = 1_000_000
 
 _MARKS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+_FOLDED = np.arange(256, dtype=np.uint64)
+_FOLDED[65:91] += np.uint64(32)
+_FOLDED[list(b"\t\n\v\f\r")] = 32
 
 
-def _symbol_classes() -> np.ndarray:
-    """0 stands before a text, 1 is white space, 2 digits, 3-28 letters; other bytes share the rest."""
-    classes = np.zeros(256, np.uint32)
-    other = [b for b in range(256) if not chr(b).isascii() or not chr(b).isalnum()]
-    classes[other] = 29 + np.arange(len(other)) % (SYMBOLS - 29)
-    classes[list(b" \t\n\v\f\r")] = 1
-    classes[list(range(48, 58))] = 2
-    classes[list(range(65, 91))] = classes[list(range(97, 123))] = np.arange(3, 29)
-    return classes
+def gram_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The gram that ends at each byte, last byte lowest; zeros stand before a text's first byte.
 
+    Letters A-Z count as a-z, and all white space as a space.
+    """
+    folded = _FOLDED[data]
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    keys = folded.copy()
+    for back in range(1, ORDER):
+        keys[back:] |= np.where(place[back:] >= back, folded[:-back], 0) << np.uint64(8 * back)
+    return keys
 
-_CLASS = _symbol_classes()
 
+def _totals(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each different key in order, with the sums of its values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    begins = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[begins], *(np.add.reduceat(v[order], begins) if len(keys) else v for v in values)
 
-def trigram_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The trigram that ends at each byte; the two before a text's first byte count as class 0."""
-    last = _CLASS[data]
-    middle, first = np.zeros_like(last), np.zeros_like(last)
-    middle[1:], first[2:] = last[:-1], last[:-2]
-    begins = offsets[:-1][np.diff(offsets) > 0]
-    middle[begins] = first[begins] = 0
-    first[(begins + 1)[begins + 1 < len(data)]] = 0
-    return (first * SYMBOLS + middle) * SYMBOLS + last
 
+def _grams_of_texts(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Different grams, how often each occurs, and in how many texts."""
+    pairs = np.sort((keys << np.uint64(24)) | text.astype(np.uint64))
+    begins = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+    grams = pairs[begins] >> np.uint64(24)
+    first = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
+    return grams[first], np.diff(begins[first], append=len(pairs)), np.diff(first, append=len(grams))
 
-def count_trigrams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """Trigram counts of all texts: one row per language and trigram. A null language is ''."""
 
-    def rows(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        for name, count in counts.items():
-            keys = np.flatnonzero(count)
-            names = pa.array([name]).take(pa.array(np.zeros(len(keys), np.int32)))
-            yield pa.record_batch([names, pa.array(keys), pa.array(count[keys])], ["lang", "key", "n"])
+def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """One row per language and gram: occurrences ``n``, 0 for a gram that only one text holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, np.ndarray] = {}
+        held: dict[str, list[tuple[np.ndarray, ...]]] = {}
+        waiting = 0
+
+        def merged(name: str) -> tuple[np.ndarray, ...]:
+            return _totals(*map(np.concatenate, zip(*held[name], strict=True)))
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for name in held:
+                grams, n, texts = merged(name)
+                names = pa.array([name]).take(pa.array(np.zeros(len(grams), np.int32)))
+                columns = [names, pa.array(grams.view(np.int64)), pa.array(n), pa.array(texts)]
+                yield pa.record_batch(columns, ["lang", "gram", "n", "texts"])
+
         for batch in batches:
             for begin, texts in text_slices(batch.column(0)):
                 langs = batch.column(1).slice(begin, len(texts)).fill_null("").dictionary_encode()
                 data, offsets = text_bytes(texts)
-                of_text = np.asarray(langs.indices, dtype=np.int64)
-                keys = trigram_keys(data, offsets) + np.repeat(of_text * TRIGRAMS, np.diff(offsets))
-                found = np.bincount(keys, minlength=len(langs.dictionary) * TRIGRAMS)
-                for name, count in zip(
-                    langs.dictionary.to_pylist(), found.reshape(-1, TRIGRAMS), strict=True
-                ):
-                    counts[name] = counts[name] + count if name in counts else count.copy()
-            if len(counts) > MODELS_PER_PASS:
-                yield from rows(counts)
-                counts = {}
-        yield from rows(counts)
-
-    counted = docs.select(text, lang).mapInArrow(run, "lang string, key long, n long")
-    return counted.groupBy("lang", "key").agg(F.sum("n").alias("n"))
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2, and 3 or more."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+                keys, text_of = gram_keys(data, offsets), np.repeat(np.arange(len(texts)), np.diff(offsets))
+                lang_of = np.asarray(langs.indices)[text_of]
+                for number, name in enumerate(langs.dictionary.to_pylist()):
+                    own = lang_of == number
+                    found = _grams_of_texts(keys[own], text_of[own])
+                    held.setdefault(name, []).append(found)
+                    waiting += len(found[0])
+            if waiting > 2 * COUNTED_GRAMS:
+                held = {name: [merged(name)] for name in held}
+                waiting = sum(len(parts[0][0]) for parts in held.values())
+                if waiting > COUNTED_GRAMS:
+                    yield from rows()
+                    held, waiting = {}, 0
+        yield from rows()
+
+    counted = docs.select(text, lang).mapInArrow(run, "lang string, gram long, n long, texts long")
+    shared = F.when(F.sum("texts") > 1, F.sum("n")).otherwise(0)
+    return counted.groupBy("lang", "gram").agg(shared.alias("n"))
+
+
+def _discounts(counts: DataFrame) -> DataFrame:
+    """Modified Kneser-Ney discounts of each language for counts of 0, 1, 2, and 3 or more."""
+    n1, n2, n3, n4 = (F.greatest(F.lit(1), F.count_if(F.col("n") == k)) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
-    raw = [0.0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
-    return np.clip(raw, [0, 0.1, 0.1, 0.1], [0, 0.9, 1.8, 2.7])
-
-
-def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Interpolate discounted counts (contexts in rows) with the lower order's probabilities."""
-    taken = _discounts(counts)[np.minimum(counts, 3)]
-    total = counts.sum(-1, keepdims=True)
-    left = np.where(total > 0, taken.sum(-1, keepdims=True) / np.maximum(total, 1), 1.0)
-    return (counts - taken) / np.maximum(total, 1) + left * lower
+    raw = (1 - 2 * y * n2 / n1, 0.9), (2 - 3 * y * n3 / n2, 1.8), (3 - 4 * y * n4 / n3, 2.7)
+    bounded = [F.least(F.greatest(value, F.lit(0.1)), F.lit(most)) for value, most in raw]
+    return counts.groupBy("lang").agg(F.array(F.lit(0.0), *bounded).alias("discounts"))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log2 probability of every trigram's last symbol, from the counts of all trigrams."""
-    tri = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    bi = (tri > 0).sum(0)
-    uni = _smoothed((bi > 0).sum(0), np.full(SYMBOLS, 1 / SYMBOLS))
-    return np.log2(_smoothed(tri, _smoothed(bi, uni))).ravel().astype(np.float32)
+def _ending(length: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit(256**length - 1))
 
 
-def train_models(counts: DataFrame) -> DataFrame:
-    """One row per language: its trigram keys in order, their log2 probabilities, both as bytes.
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """``log2``: the log probability of the last byte of every counted gram, after the bytes before.
 
-    ``other`` is the log2 probability that a trigram absent from the arrays gets.
+    A shorter gram counts the different bytes that stand before it in grams seen.
     """
-
-    def train(table: pa.Table) -> pa.Table:
-        dense = np.zeros(TRIGRAMS, np.int64)
-        dense[table["key"].to_numpy()] = table["n"].to_numpy()
-        log2, keys = kneser_ney(dense), np.flatnonzero(dense).astype(np.uint32)
-        other = float(log2[dense == 0].mean()) if len(keys) < TRIGRAMS else 0.0
-        row = {"lang": table["lang"][0], "keys": keys.tobytes(), "log2": log2[keys].tobytes()}
-        return pa.Table.from_pylist([row | {"lang": row["lang"].as_py(), "other": other}])
-
-    fields = "lang string, keys binary, log2 binary, other double"
-    return counts.groupBy("lang").applyInArrow(train, fields)
+    levels = [counts]
+    for length in range(ORDER - 1, 0, -1):
+        before = F.count_if(F.col("n") > 0).alias("n")
+        levels.append(levels[-1].groupBy("lang", _ending(length).alias("gram")).agg(before))
+    context = Window.partitionBy("lang", F.shiftright("gram", 8))
+    smoothed = None
+    for length, level in enumerate(reversed(levels), 1):
+        rows = level.join(_discounts(level), "lang")
+        rows = rows.withColumn("taken", F.get("discounts", F.least("n", F.lit(3)).cast("int")))
+        rows = rows.select(
+            "lang", "gram", (F.col("n") - F.col("taken")).alias("rest"),
+            F.sum("n").over(context).alias("total"), F.sum("taken").over(context).alias("left"),
+        )
+        if smoothed is None:
+            rows = rows.withColumn("lower", F.lit(1 / 256))
+        else:
+            lower = smoothed.select("lang", F.col("gram").alias("ending"), F.col("p").alias("lower"))
+            rows = rows.withColumn("ending", _ending(length - 1)).join(lower, ["lang", "ending"])
+        mixed = (F.col("rest") + F.col("left") * F.col("lower")) / F.col("total")
+        p = F.when(F.col("total") > 0, mixed).otherwise(F.col("lower"))
+        smoothed = rows.select("lang", "gram", p.alias("p"))
+    return smoothed.select("lang", "gram", F.log2("p").cast("float").alias("log2"))
 
 
 def _per_text(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -163,7 +186,7 @@ def _repeated_lines(words: Words) -> np.ndarray:
 def word_statistics(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Words, their characters, symbol characters, repeated lines and repeated words of each text."""
     words = split_words(texts)
-    inside = ((words.data & 0xC0) != 0x80) & (_CLASS[words.data] != 1)
+    inside = ((words.data & 0xC0) != 0x80) & (_FOLDED[words.data] != 32)
     start, hashes = window_hashes(words, words.hashes(), 3)
     twice, _ = _repeated(_in_text(hashes, words.text[start]))
     again = covered(start[twice], 3, len(words.start))
@@ -176,61 +199,102 @@ def word_statistics(texts: pa.Array) -> tuple[np.ndarray, ...]:
     )
 
 
-def _scored(docs: DataFrame, models: dict[str, tuple[np.ndarray, np.ndarray, float]]) -> DataFrame:
-    """Add word statistics and the log2 perplexity of each text under its language's model."""
-
-    def compute(texts: pa.Array, langs: pa.Array) -> list[pa.Array]:
-        data, offsets = text_bytes(texts)
-        keys, langs = trigram_keys(data, offsets), langs.fill_null("").dictionary_encode()
-        of_text = np.asarray(langs.indices)
-        bits = np.zeros(len(texts))
-        for number, name in enumerate(langs.dictionary.to_pylist()):
-            sorted_keys, log2, other = models[name]
-            used = np.flatnonzero(np.bincount(keys, minlength=TRIGRAMS))
-            place = np.minimum(np.searchsorted(sorted_keys, used), len(sorted_keys) - 1)
-            table = np.zeros(TRIGRAMS)
-            if len(sorted_keys):
-                table[used] = np.where(sorted_keys[place] == used, log2[place], other)
-            own = of_text == number
-            bits[own] = -_per_text(table[keys], offsets)[own]
-        entropy = bits / np.maximum(np.diff(offsets), 1)
-        return [*map(pa.array, word_statistics(texts)), pa.array(entropy)]
+Model = dict[str, tuple[np.ndarray, np.ndarray]]
+
+
+def _loaded(model: DataFrame) -> Model:
+    """Sorted grams and their log probabilities by language."""
+    table = model.toArrow()  # at most about GRAMS_PER_PASS rows
+    langs = table["lang"].combine_chunks().dictionary_encode()
+    of_row, grams, log2 = np.asarray(langs.indices), table["gram"].to_numpy(), table["log2"].to_numpy()
+    loaded = {}
+    for number, name in enumerate(langs.dictionary.to_pylist()):
+        own = np.flatnonzero(of_row == number)
+        own = own[np.argsort(grams[own])]
+        loaded[name] = grams[own].view(np.uint64), log2[own]
+    return loaded
+
+
+def _bits(texts: pa.Array, langs: pa.Array, model: Model) -> np.ndarray:
+    """Bits for each text under its language's model; grams outside ``model`` add none."""
+    data, offsets = text_bytes(texts)
+    keys, langs = gram_keys(data, offsets), langs.fill_null("").dictionary_encode()
+    lang_of = np.repeat(np.asarray(langs.indices), np.diff(offsets))
+    bits = np.zeros(len(data))
+    for number, name in enumerate(langs.dictionary.to_pylist()):
+        grams, log2 = model.get(name, (keys[:0], bits[:0]))
+        if len(grams):
+            own = np.flatnonzero(lang_of == number)
+            used, which = np.unique(keys[own], return_inverse=True)
+            place = np.minimum(np.searchsorted(grams, used), len(grams) - 1)
+            bits[own] = -np.where(grams[place] == used, log2[place], 0)[which]
+    return _per_text(bits, offsets) / np.maximum(np.diff(offsets), 1)
+
+
+def _scored(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """Add word statistics and the log2 perplexity per byte of each text under its language's model."""
+    passes = 1 + model.count() // GRAMS_PER_PASS
+
+    def part(number: int) -> Model:
+        return _loaded(model.where(F.pmod(F.xxhash64("gram"), F.lit(passes)) == number))
+
+    def first(texts: pa.Array, langs: pa.Array, loaded: Model = part(0)) -> list[pa.Array]:
+        return [*map(pa.array, word_statistics(texts)), pa.array(_bits(texts, langs, loaded))]
 
     fields = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "log2_perplexity double"
     )
-    return add_text_columns(docs, "text", fields, compute, "lang")
+    if passes == 1:
+        return add_text_columns(docs, "text", fields, first, "lang").drop("text")
+    docs = docs.withColumn("row_key", F.xxhash64(*docs.columns))
+    scored = add_text_columns(docs, "text", fields, first, "lang").drop("text").checkpoint()
+    sums = [scored.select("row_key", "log2_perplexity")]
+    for number in range(1, passes):
+
+        def more(texts: pa.Array, langs: pa.Array, loaded: Model = part(number)) -> list[pa.Array]:
+            return [pa.array(_bits(texts, langs, loaded))]
+
+        added = add_text_columns(docs, "text", "log2_perplexity double", more, "lang")
+        sums.append(added.select("row_key", "log2_perplexity").checkpoint())
+    # Equal rows have equal parts, so the mean over all passes is right for rows that repeat too.
+    whole = reduce(DataFrame.union, sums).groupBy("row_key").agg((passes * F.avg("log2_perplexity")).alias("whole"))
+    return scored.join(whole, "row_key").withColumn("log2_perplexity", F.col("whole")).drop("row_key", "whole")
+
+
+def _bands(scored: DataFrame, width: float) -> DataFrame:
+    """Bounds of each language: ``width`` times the shortest range that holds half of its texts.
+
+    Texts of another kind do not move that range while they are fewer than half.
+    """
+    steps = 100
+    cuts = F.percentile_approx("log2_perplexity", [i / steps for i in range(steps + 1)], 1000)
+    halves = F.transform(
+        F.sequence(F.lit(0), F.lit(steps // 2)),
+        lambda i: F.struct(
+            (F.get("cuts", i + steps // 2) - F.get("cuts", i)).alias("size"), F.get("cuts", i).alias("begin")
+        ),
+    )
+    half = scored.groupBy("lang").agg(cuts.alias("cuts")).select("lang", F.array_min(halves).alias("half"))
+    middle = F.col("half.begin") + F.col("half.size") / 2
+    reach = F.greatest(F.col("half.size"), F.lit(0.02)) * width
+    return half.select("lang", (middle - reach).alias("lower"), (middle + reach).alias("upper"))
 
 
-def judge_quality(docs: DataFrame, id_column: str = "doc_id", width: float = 4.0) -> DataFrame:
+def judge_quality(docs: DataFrame, id_column: str = "doc_id", width: float = 8.0) -> DataFrame:
     """Word statistics, perplexity and verdict for each row of ``docs``.
 
     ``base_failed``: fewer than 50 words, or more than half of the words in repeated 3-word
     windows. ``kept``: not ``base_failed``, and perplexity within the language's band, which
-    reaches ``width`` quartile distances to either side of the median of its texts. A null text
-    has no words, a null language is a language of its own. Rows may repeat; each gets its row.
+    reaches ``width`` times the length of the shortest range with half of its texts to either side.
+    A null text has no words, a null language is a language of its own. Rows may repeat; each gets
+    its row.
     """
     docs = docs.select(F.col(id_column), "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    models = train_models(count_trigrams(docs)).checkpoint()
-    langs = [row["lang"] for row in docs.select("lang").distinct().toLocalIterator()]
-    untrained = np.zeros(0, np.uint32), np.zeros(0, np.float32), 0.0  # all texts of the language are empty
-    scored = None
-    for begin in range(0, max(1, len(langs)), MODELS_PER_PASS):
-        group = langs[begin : begin + MODELS_PER_PASS]
-        loaded = dict.fromkeys(group, untrained) | {
-            row["lang"]: (np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["log2"], np.float32), row["other"])
-            for row in models.where(F.col("lang").isin(group)).toLocalIterator()
-        }
-        part = docs if len(langs) <= MODELS_PER_PASS else docs.where(F.col("lang").isin(group))
-        part = _scored(part, loaded).drop("text")
-        scored = part if scored is None else scored.union(part)
+    scored = _scored(docs, kneser_ney(count_grams(docs).checkpoint()).checkpoint())
     too_short, too_repetitive = F.col("n_words") < 50, 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
     scored = scored.withColumn("base_failed", too_short | too_repetitive).checkpoint()
-    quartiles = F.percentile_approx("log2_perplexity", [0.25, 0.5, 0.75], 1000)
-    bands = scored.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
-    reach = F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(0.02)) * width
-    bands = bands.select("lang", (F.col("q")[1] - reach).alias("lower"), (F.col("q")[1] + reach).alias("upper"))
+    bands = _bands(scored.where(~F.col("base_failed")), width)
     inside = F.col("log2_perplexity").between(F.col("lower"), F.col("upper"))
-    judged = scored.join(F.broadcast(bands), "lang", "left")  # three numbers for each language
+    judged = scored.join(F.broadcast(bands), "lang", "left")  # two numbers for each language
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
