@@ -29,7 +29,7 @@ SPLIT_PATTERN = (
 )
 
 #: Pre-tokens whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 
 #: Printable Latin-1 characters stand for their own byte, the other bytes for U+0100 and up.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
