@@ -41,11 +41,14 @@ def gram_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     Letters A-Z count as a-z, and all white space as a space.
     """
-    folded = _FOLDED[data]
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-    keys = folded.copy()
-    for back in range(1, ORDER):
-        keys[back:] |= np.where(place[back:] >= back, folded[:-back], 0) << np.uint64(8 * back)
+    keys = folded = _FOLDED[data]
+    for have, more in ((1, 1), (2, 2), (4, 1)):
+        longer = keys.copy()
+        longer[have:] |= (keys if more == have else folded)[:-have] << np.uint64(8 * have)
+        keys = longer
+    for place in range(ORDER - 1):
+        begins = offsets[:-1][np.diff(offsets) > place] + place
+        keys[begins] &= np.uint64(256 ** (place + 1) - 1)
     return keys
 
 
@@ -108,12 +111,12 @@ def count_grams(docs: DataFrame, text: str = "text", lang: str = "lang") -> Data
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
-    """Modified Kneser-Ney discounts of each language for counts of 0, 1, 2, and 3 or more."""
+    """Modified Kneser-Ney discounts of each language and length for counts of 0, 1, 2, and 3 or more."""
     n1, n2, n3, n4 = (F.greatest(F.lit(1), F.count_if(F.col("n") == k)) for k in (1, 2, 3, 4))
     y = n1 / (n1 + 2 * n2)
     raw = (1 - 2 * y * n2 / n1, 0.9), (2 - 3 * y * n3 / n2, 1.8), (3 - 4 * y * n4 / n3, 2.7)
     bounded = [F.least(F.greatest(value, F.lit(0.1)), F.lit(most)) for value, most in raw]
-    return counts.groupBy("lang").agg(F.array(F.lit(0.0), *bounded).alias("discounts"))
+    return counts.groupBy("lang", "length").agg(F.array(F.lit(0.0), *bounded).alias("discounts"))
 
 
 def _ending(length: int) -> Column:
@@ -125,27 +128,30 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 
     A shorter gram counts the different bytes that stand before it in grams seen.
     """
-    levels = [counts]
+    levels = [counts.select("lang", "gram", "n")]
     for length in range(ORDER - 1, 0, -1):
         before = F.count_if(F.col("n") > 0).alias("n")
         levels.append(levels[-1].groupBy("lang", _ending(length).alias("gram")).agg(before))
-    context = Window.partitionBy("lang", F.shiftright("gram", 8))
-    smoothed = None
-    for length, level in enumerate(reversed(levels), 1):
-        rows = level.join(_discounts(level), "lang")
-        rows = rows.withColumn("taken", F.get("discounts", F.least("n", F.lit(3)).cast("int")))
-        rows = rows.select(
-            "lang", "gram", (F.col("n") - F.col("taken")).alias("rest"),
-            F.sum("n").over(context).alias("total"), F.sum("taken").over(context).alias("left"),
-        )
-        if smoothed is None:
-            rows = rows.withColumn("lower", F.lit(1 / 256))
-        else:
-            lower = smoothed.select("lang", F.col("gram").alias("ending"), F.col("p").alias("lower"))
-            rows = rows.withColumn("ending", _ending(length - 1)).join(lower, ["lang", "ending"])
-        mixed = (F.col("rest") + F.col("left") * F.col("lower")) / F.col("total")
-        p = F.when(F.col("total") > 0, mixed).otherwise(F.col("lower"))
-        smoothed = rows.select("lang", "gram", p.alias("p"))
+    levels = [level.withColumn("length", F.lit(ORDER - i)) for i, level in enumerate(levels)]
+    grams = reduce(DataFrame.union, levels).checkpoint()
+    taken = F.get("discounts", F.least("n", F.lit(3)).cast("int"))
+    grams = grams.join(_discounts(grams), ["lang", "length"]).withColumn("taken", taken)
+    context = Window.partitionBy("lang", "length", F.shiftright("gram", 8))
+    grams = grams.select(
+        "lang",
+        "length",
+        "gram",
+        (F.col("n") - F.col("taken")).alias("rest"),
+        F.sum("n").over(context).alias("total"),
+        F.sum("taken").over(context).alias("left"),
+    ).checkpoint()
+    mixed = (F.col("rest") + F.col("left") * F.col("lower")) / F.col("total")
+    p = F.when(F.col("total") > 0, mixed).otherwise(F.col("lower")).alias("p")
+    smoothed = grams.where("length = 1").withColumn("lower", F.lit(1 / 256)).select("lang", "gram", p)
+    for length in range(2, ORDER + 1):
+        lower = smoothed.select("lang", F.col("gram").alias("ending"), F.col("p").alias("lower"))
+        rows = grams.where(F.col("length") == length).withColumn("ending", _ending(length - 1))
+        smoothed = rows.join(lower, ["lang", "ending"]).select("lang", "gram", p)
     return smoothed.select("lang", "gram", F.log2("p").cast("float").alias("log2"))
 
 
@@ -225,9 +231,8 @@ def _bits(texts: pa.Array, langs: pa.Array, model: Model) -> np.ndarray:
         grams, log2 = model.get(name, (keys[:0], bits[:0]))
         if len(grams):
             own = np.flatnonzero(lang_of == number)
-            used, which = np.unique(keys[own], return_inverse=True)
-            place = np.minimum(np.searchsorted(grams, used), len(grams) - 1)
-            bits[own] = -np.where(grams[place] == used, log2[place], 0)[which]
+            place = np.minimum(np.searchsorted(grams, keys[own]), len(grams) - 1)
+            bits[own] = -np.where(grams[place] == keys[own], log2[place], 0)
     return _per_text(bits, offsets) / np.maximum(np.diff(offsets), 1)
 
 
