@@ -150,3 +150,13 @@ def test_histogram_counts_every_value(spark):
     flat = hist.where(F.col("meter_id") == 2).where(F.col("n") > 0).first()
     assert flat.bin_lo <= 3.0 <= flat.bin_hi
     assert hist.groupBy("meter_id").count().where("count != 100").count() == 0
+
+
+def test_a_filter_on_the_parsed_time_matches_each_text_once(spark, capsys):
+    """A filter repeats the expression of the column it tests, so the expression has to be short."""
+    raw = spark.createDataFrame([("5/3/2024", "7:00:00")], "reading_date string, reading_time string")
+    valid = I.parse_readings(raw).where(F.col("ts").isNotNull()).select("ts")
+    valid.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_replace(") + plan.count("RLIKE(") <= 2
+    assert valid.first()[0] == dt.datetime(2024, 3, 5, 7)
