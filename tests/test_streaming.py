@@ -9,6 +9,7 @@ import tempfile
 from compare import assert_same, duckdb_result
 from pyspark.sql import functions as F
 
+from meterlab.plans import jobs
 from meterlab.plans import reference_sql as R
 from meterlab.plans.workspace import checkpoint_root
 from meterlab.sources.tables import read_table
@@ -53,3 +54,13 @@ def test_replayed_batch_id_is_applied_once(spark):
     n = chain.readings().count()
     chain.process(raw, 0)
     assert chain.readings().count() == n
+
+
+def test_many_landed_files_make_few_micro_batches(spark):
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_table(spark, source, "meter_readings").repartition(9).write.parquet(f"{landing}/meter_readings.parquet")
+    chain = jobs._stream(spark, landing, "test", hourly=True)
+    assert chain._last_batch() == 2
+    assert_same(chain.readings(), duckdb_result(source, R.INGEST_READINGS_SQL))
+    assert_same(chain.hourly(), duckdb_result(source, R.BUILD_HOURLY_SQL))
