@@ -58,11 +58,14 @@ class StreamingChain:
         """Apply one micro-batch of raw rows (the ``foreachBatch`` function)."""
         if batch_id <= self._last_batch():
             return
-        raw = spread(raw)
-        bad = parse_readings(raw).where(F.col("ts").isNull()).select(*raw.columns, "reason")
+        # Parsed once; only rows for the quarantine keep their text.
+        texts = [f.name for f in raw.schema if isinstance(f.dataType, T.StringType)]
+        parsed = parse_readings(spread(raw)).withColumns({c: F.when(F.col("ts").isNull(), F.col(c)) for c in texts}).persist()
+        bad = parsed.where(F.col("ts").isNull()).select(*raw.columns, "reason")
         bad.write.mode("overwrite").parquet(f"{self.state}/quarantine/batch_id={batch_id}")
         run = self.chain.next_run()
-        touched = self.chain.apply_rows(raw, run)
+        touched = self.chain.apply_rows(parsed, run)
+        parsed.unpersist()
         if self.alerting:
             self._reclassify(touched.select("meter_id").distinct(), run)
         self.spark.createDataFrame([(batch_id,)], _BATCHES).write.mode("append").parquet(f"{self.state}/_batches")
