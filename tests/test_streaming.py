@@ -5,14 +5,17 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import uuid
 
 from compare import assert_same, duckdb_result
 from pyspark.sql import functions as F
 
-from meterlab.plans import jobs
+from meterlab.operators.ingest import parse_readings
+from meterlab.plans import incremental, jobs
 from meterlab.plans import reference_sql as R
 from meterlab.plans.workspace import checkpoint_root
 from meterlab.sources.tables import read_table
+from meterlab.streaming import jobs as streaming_jobs
 from meterlab.streaming.jobs import StreamingChain
 
 
@@ -64,3 +67,19 @@ def test_many_landed_files_make_few_micro_batches(spark):
     assert chain._last_batch() == 2
     assert_same(chain.readings(), duckdb_result(source, R.INGEST_READINGS_SQL))
     assert_same(chain.hourly(), duckdb_result(source, R.BUILD_HOURLY_SQL))
+
+
+def test_a_micro_batch_parses_its_text_once(spark, monkeypatch):
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    calls = []
+
+    def counted(raw):
+        calls.append(raw)
+        return parse_readings(raw)
+
+    monkeypatch.setattr(streaming_jobs, "parse_readings", counted)
+    monkeypatch.setattr(incremental, "parse_readings", counted)
+    chain = StreamingChain(spark, source, f"{checkpoint_root(spark)}/test-parse-{uuid.uuid4().hex[:8]}")
+    chain.process(read_table(spark, source, "meter_readings"), 0)
+    assert len(calls) == 1
+    assert chain._last_batch() == 0
