@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from meterlab.operators.ingest import apply_corrections, parse_readings
+from meterlab.operators.ingest import apply_corrections, clean_readings, parse_readings
 from meterlab.plans import jobs
 from meterlab.plans.chain import Chain
 from meterlab.schemas import READINGS
@@ -37,6 +37,11 @@ def test_the_last_record_of_a_minute_replaces_it_whole(spark):
     assert got == {7: (3, 4.0, None, 3), 8: (4, None, None, 1)}
 
 
+def test_copies_are_not_sorted_before_the_shuffle(spark, odd, capsys):
+    clean_readings(spark.read.parquet(f"{odd}/meter_readings.parquet")).explain()
+    assert "Sort" not in capsys.readouterr().out.split("Exchange hashpartitioning(record_id")[1]
+
+
 def test_text_files_name_their_own_columns(spark):
     # File contents made up for the test.
     files = [
