@@ -42,6 +42,11 @@ def test_copies_are_not_sorted_before_the_shuffle(spark, odd, capsys):
     assert "Sort" not in capsys.readouterr().out.split("Exchange hashpartitioning(record_id")[1]
 
 
+def test_corrections_are_not_sorted_before_the_shuffle(spark, capsys):
+    apply_corrections(spark.createDataFrame([], READINGS)).explain()
+    assert "Sort" not in capsys.readouterr().out.split("Exchange hashpartitioning(meter_id")[1]
+
+
 def test_text_files_name_their_own_columns(spark):
     # File contents made up for the test.
     files = [
