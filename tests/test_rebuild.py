@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from meterlab.operators.ingest import apply_corrections, clean_readings, parse_readings
 from meterlab.plans import jobs
 from meterlab.plans.chain import Chain
@@ -47,6 +49,17 @@ def test_corrections_are_not_sorted_before_the_shuffle(spark, capsys):
     assert "Sort" not in capsys.readouterr().out.split("Exchange hashpartitioning(meter_id")[1]
 
 
+def test_a_meters_day_is_stored_in_one_file(spark, sf001, tmp_path):
+    """Reports by meter and hour then add up a file's readings to few rows before they shuffle."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        readings = Chain(spark, sf001, str(tmp_path)).readings()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = readings.withColumn("file", F.input_file_name()).groupBy("meter_id", F.to_date("ts")).agg(F.count_distinct("file").alias("n"))
+    assert files.where("n > 1").isEmpty() and readings.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_text_files_name_their_own_columns(spark):
     # File contents made up for the test.
     files = [
